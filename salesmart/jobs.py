@@ -22,7 +22,11 @@ from salesmart.operators import validation
 from salesmart.operators.dates import with_dates
 from salesmart.operators.keys import duplicate_keys
 from salesmart.operators.merge import upsert_extract
+from salesmart.plans import customers as C
 from salesmart.plans import marts as M
+from salesmart.plans import products as P
+from salesmart.plans import quality as Q
+from salesmart.plans import timeline as TL
 from salesmart.sources.extracts import SalesTables, read_extract
 from salesmart.sources.loads import load_all, load_raw
 from salesmart.warehouse import refresh as R
@@ -252,3 +256,177 @@ def resume_refresh_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     R.refresh_all(warehouse, t, "refresh", AS_OF)
     rows = [(view, warehouse.published_rows(view)) for view in R.VIEWS]
     return spark.createDataFrame(rows, RESUME_SCHEMA)
+
+
+# ---------------------------------------------------------------------------
+# Data-quality reports
+# ---------------------------------------------------------------------------
+
+
+def dimension_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values repeated in the dimension and lookup tables."""
+    t = _tables(spark, folder)
+    names = [S.CUSTOMERS, S.PRODUCTS, S.DEMOGRAPHICS, S.CATEGORIES, S.LOCATIONS]
+    return Q.dimension_duplicate_report({n: t.get(n) for n in names})
+
+
+def orphan_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines that inner joins drop: unknown or NULL product or customer."""
+    t = _tables(spark, folder)
+    return Q.orphan_sales_lines(t.sales, t.products, t.customers)
+
+
+def customers_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer records with no sales line."""
+    t = _tables(spark, folder)
+    return Q.customers_without_sales(t.customers, t.sales)
+
+
+def products_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Product records whose key was never sold."""
+    t = _tables(spark, folder)
+    return Q.products_without_sales(t.products, t.sales)
+
+
+def category_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxonomy rows per product line: the factor by which line totals repeat."""
+    t = _tables(spark, folder)
+    return Q.category_fanout(t.products, t.categories)
+
+
+def sales_data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines breaking each data rule."""
+    t = _tables(spark, folder)
+    return Q.sales_data_quality_summary(t.sales, t.products, t.customers)
+
+
+# ---------------------------------------------------------------------------
+# Customer reports
+# ---------------------------------------------------------------------------
+
+
+def customer_age_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Age and both age-band schemes per customer and demographic row."""
+    t = _tables(spark, folder)
+    return C.customer_age_bands(t.customers, t.demographics, AS_OF)
+
+
+def customer_spend_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Total spend per customer id with both spend-tier schemes."""
+    t = _tables(spark, folder)
+    return C.customer_spend_tiers(t.customers, t.sales)
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary value per buying customer."""
+    return C.customer_rfm(_tables(spark, folder).sales, AS_OF)
+
+
+def cohort_retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention of first-purchase cohorts."""
+    return C.cohort_retention_monthly(_tables(spark, folder).sales)
+
+
+def running_customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per customer and order day with the running total."""
+    return C.running_customer_revenue(_tables(spark, folder).sales)
+
+
+def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Order days and mean gap between them for repeat buyers."""
+    return C.repeat_purchase_interval(_tables(spark, folder).sales)
+
+
+def favorite_category_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Most often bought product line per buying customer."""
+    t = _tables(spark, folder)
+    return C.favorite_category_per_customer(t.sales, t.products)
+
+
+def customer_category_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct product lines per buying customer, as sorted text."""
+    t = _tables(spark, folder)
+    return C.customer_category_list(t.sales, t.products)
+
+
+def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 customers with most revenue and their share of all revenue."""
+    return C.customer_revenue_concentration(_tables(spark, folder).sales, 20)
+
+
+def monthly_new_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers per month and first-time buyers per month."""
+    return C.monthly_new_customers(_tables(spark, folder).sales)
+
+
+def top_customer_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The known customer with most units of each sold product key."""
+    t = _tables(spark, folder)
+    return M.top_customer_per_product(t.sales, t.customers)
+
+
+# ---------------------------------------------------------------------------
+# Product and calendar reports
+# ---------------------------------------------------------------------------
+
+
+def product_lifecycle_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifecycle state of every product version."""
+    return P.product_lifecycle_status(_tables(spark, folder).products, AS_OF)
+
+
+def product_cost_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Product versions with the cost change between consecutive versions."""
+    return P.product_cost_history(_tables(spark, folder).products)
+
+
+def late_shipments_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines shipped after their due date per product key."""
+    return P.late_shipments_by_product(_tables(spark, folder).sales)
+
+
+def daily_sales_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales totals per product line."""
+    t = _tables(spark, folder)
+    return P.daily_sales_by_line(t.sales, t.products)
+
+
+def calendar_yoy_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar year-over-year revenue change per product line and month."""
+    t = _tables(spark, folder)
+    return P.calendar_yoy_by_line(t.sales, t.products)
+
+
+def sales_by_buyer_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units and revenue per buyer type."""
+    return P.sales_by_buyer_type(_tables(spark, folder).sales)
+
+
+def sales_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per weekday of the order date."""
+    return TL.sales_by_weekday(_tables(spark, folder).sales)
+
+
+def sales_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per year and season of the order date."""
+    return TL.sales_by_season(_tables(spark, folder).sales)
+
+
+def shipping_speed_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Fulfilment speed per order month."""
+    return TL.shipping_speed_by_month(_tables(spark, folder).sales)
+
+
+def moving_avg_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue with its trailing seven-day average."""
+    return TL.moving_avg_daily_revenue(_tables(spark, folder).sales)
+
+
+def median_order_value_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median order value per month."""
+    return TL.median_order_value_by_month(_tables(spark, folder).sales)
+
+
+def monthly_avg_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact monthly revenue per distinct order."""
+    return TL.monthly_avg_order_value(_tables(spark, folder).sales)

@@ -46,4 +46,32 @@ ORACLE_SQL: dict[str, str] = {
     "publish_category_sales": _plans("category_sales_by_line"),
     "unique_key_check": _plans("category_key_duplicates"),
     "top_customer_per_product": _plans("top_customer_by_units"),
+    "dimension_duplicate_report": _plans("repeated_dimension_keys"),
+    "orphan_sales_lines": _plans("orphan_sales_rows"),
+    "customers_without_sales": _plans("unsold_customer_rows"),
+    "products_without_sales": _plans("unsold_product_rows"),
+    "category_fanout": _plans("taxonomy_rows_per_line"),
+    "sales_data_quality_summary": _plans("sales_rule_violations"),
+    "customer_age_bands": _plans("customer_ages"),
+    "customer_spend_tiers": _plans("customer_spend_with_tiers"),
+    "customer_rfm": _plans("customer_recency_frequency_monetary"),
+    "cohort_retention_monthly": _plans("cohort_activity"),
+    "running_customer_revenue": _plans("customer_daily_running_revenue"),
+    "repeat_purchase_interval": _plans("repeat_buyer_gaps"),
+    "favorite_category_per_customer": _plans("customer_favorite_line"),
+    "customer_category_list": _plans("customer_line_list"),
+    "customer_revenue_concentration": _plans("top_customer_revenue_share"),
+    "monthly_new_customers": _plans("monthly_first_time_buyers"),
+    "product_lifecycle_status": _plans("product_version_status"),
+    "product_cost_history": _plans("product_cost_versions"),
+    "late_shipments_by_product": _plans("late_lines_per_product"),
+    "daily_sales_by_line": _plans("daily_line_totals"),
+    "calendar_yoy_by_line": _plans("line_month_calendar_growth"),
+    "sales_by_buyer_type": _plans("buyer_type_totals"),
+    "sales_by_weekday": _plans("weekday_totals"),
+    "sales_by_season": _plans("season_totals"),
+    "shipping_speed_by_month": _plans("monthly_fulfilment"),
+    "moving_avg_daily_revenue": _plans("trailing_week_revenue"),
+    "median_order_value_by_month": _plans("monthly_median_order"),
+    "monthly_avg_order_value": _plans("monthly_exact_order_value"),
 }

@@ -535,7 +535,7 @@ def sales_time_analysis(
     previous row within (line, month) ordered by year, weekday and taxonomy
     row, which is usually a row of the same year; ``yoy_growth_percentage``
     is the truncated percentage change against it.  A calendar
-    year-over-year comparison is :func:`salesmart.plans.timeline.calendar_yoy_by_line`.
+    year-over-year comparison is :func:`salesmart.plans.products.calendar_yoy_by_line`.
     """
     dated = with_dates(sales)
     prods = products.select("prd_key", "prd_line")
