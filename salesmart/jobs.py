@@ -22,8 +22,11 @@ from salesmart.operators import validation
 from salesmart.operators.dates import with_dates
 from salesmart.operators.keys import duplicate_keys
 from salesmart.operators.merge import upsert_extract
+from salesmart.plans import approx as A
+from salesmart.plans import basket as B
 from salesmart.plans import customers as C
 from salesmart.plans import marts as M
+from salesmart.plans import models as ML
 from salesmart.plans import products as P
 from salesmart.plans import quality as Q
 from salesmart.plans import timeline as TL
@@ -430,3 +433,62 @@ def median_order_value_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_avg_order_value(spark: SparkSession, folder: str) -> DataFrame:
     """Exact monthly revenue per distinct order."""
     return TL.monthly_avg_order_value(_tables(spark, folder).sales)
+
+
+# ---------------------------------------------------------------------------
+# Market baskets, approximate reports and models
+# ---------------------------------------------------------------------------
+
+
+def frequent_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs bought together in at least 50 orders."""
+    return B.frequent_product_pairs(_tables(spark, folder).sales, 50)
+
+
+def product_association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Association rules between products co-bought in at least 50 orders."""
+    return B.product_association_rules(_tables(spark, folder).sales, 50)
+
+
+def approx_distinct_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per order day."""
+    return A.approx_distinct_customers_daily(_tables(spark, folder).sales)
+
+
+def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products on at least one percent of all sales lines."""
+    return A.approx_heavy_hitter_products(_tables(spark, folder).sales, 0.01)
+
+
+def approx_revenue_quantiles_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of line totals per product line."""
+    t = _tables(spark, folder)
+    return A.approx_revenue_quantiles_by_line(t.sales, t.products)
+
+
+def sampled_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue estimated from a ten percent sample of lines."""
+    return A.sampled_monthly_revenue(_tables(spark, folder).sales, 0.1)
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Four k-means segments of buying customers by recency, frequency and spend."""
+    return ML.customer_kmeans_segments(_tables(spark, folder).sales, 4, AS_OF)
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Three months of revenue forecast per product line."""
+    t = _tables(spark, folder)
+    return ML.monthly_revenue_forecast(t.sales, t.products, 3)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Five product recommendations per customer from co-purchase behaviour."""
+    t = _tables(spark, folder)
+    return ML.product_recommendations(t.sales, t.products, 5)
+
+
+def late_shipment_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out predictions of whether a line ships after its due date."""
+    t = _tables(spark, folder)
+    return ML.late_shipment_model(t.sales, t.products, t.customers)

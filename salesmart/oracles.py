@@ -27,6 +27,10 @@ def _operators(name: str) -> str:
     return _sql("salesmart.operators", name)
 
 
+def _streaming(name: str) -> str:
+    return _sql("salesmart.streaming", name)
+
+
 ORACLE_SQL: dict[str, str] = {
     "load_customers": _sources("loaded_crm_cust_info_rows"),
     "load_products": _sources("loaded_crm_prd_info_rows"),
@@ -74,4 +78,11 @@ ORACLE_SQL: dict[str, str] = {
     "moving_avg_daily_revenue": _plans("trailing_week_revenue"),
     "median_order_value_by_month": _plans("monthly_median_order"),
     "monthly_avg_order_value": _plans("monthly_exact_order_value"),
+    "frequent_product_pairs": _plans("co_bought_pairs"),
+    "product_association_rules": _plans("co_bought_rules"),
+    "stream_daily_sales": _plans("daily_sales_totals"),
+    "stream_monthly_kpi": _plans("monthly_sales_kpis"),
+    "stream_customer_spend": _streaming("customer_spend_totals"),
+    "stream_sales_quarantine": _operators("sales_rejects_with_reason"),
+    "stream_upsert_sales": _operators("sales_after_upsert"),
 }

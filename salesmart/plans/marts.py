@@ -67,6 +67,30 @@ def _product_lines(products: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def daily_sales_totals(sales: DataFrame) -> DataFrame:
+    """Additive daily measures (everything but the distinct order count)."""
+    dated = sales.withColumn("sales_date", D.yyyymmdd_to_date("sls_order_dt"))
+    return dated.groupBy("sales_date").agg(
+        F.count(F.lit(1)).alias("items_sold"),
+        F.sum("sls_quantity").alias("total_quantity"),
+        F.sum("sls_sales").alias("total_revenue"),
+        F.sum("sls_price").alias("price_sum"),
+        F.count("sls_price").alias("price_n"),
+    )
+
+
+def shape_daily_sales(totals: DataFrame) -> DataFrame:
+    """Final daily-sales columns from totals with an ``orders_count`` column."""
+    return totals.select(
+        "sales_date",
+        F.coalesce(c("orders_count"), F.lit(0)).alias("orders_count"),
+        "items_sold",
+        "total_quantity",
+        "total_revenue",
+        _mean_price().alias("avg_price_per_item"),
+    )
+
+
 def daily_sales(sales: DataFrame) -> DataFrame:
     """Sales totals per order date, newest first; NULL dates form one row.
 
@@ -75,17 +99,15 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     places.  A non-NULL order date that is not a real date fails the job.
     """
     dated = sales.withColumn("sales_date", D.yyyymmdd_to_date("sls_order_dt"))
-    return (
-        dated.groupBy("sales_date")
-        .agg(
-            F.count_distinct("sls_ord_num").alias("orders_count"),
-            F.count(F.lit(1)).alias("items_sold"),
-            F.sum("sls_quantity").alias("total_quantity"),
-            F.sum("sls_sales").alias("total_revenue"),
-            exact_ratio(F.sum("sls_price"), F.count("sls_price"), 2).alias("avg_price_per_item"),
-        )
-        .orderBy(c("sales_date").desc_nulls_first())
+    totals = dated.groupBy("sales_date").agg(
+        F.count_distinct("sls_ord_num").alias("orders_count"),
+        F.count(F.lit(1)).alias("items_sold"),
+        F.sum("sls_quantity").alias("total_quantity"),
+        F.sum("sls_sales").alias("total_revenue"),
+        F.sum("sls_price").alias("price_sum"),
+        F.count("sls_price").alias("price_n"),
     )
+    return shape_daily_sales(totals).orderBy(c("sales_date").desc_nulls_first())
 
 
 DAILY_SALES_KEY = ["sales_date"]
@@ -116,6 +138,15 @@ def monthly_kpi(sales: DataFrame) -> DataFrame:
         F.sum("sls_price").alias("price_sum"),
         F.count("sls_price").alias("price_n"),
     )
+    return shape_monthly_kpi(monthly).orderBy(c("year").desc_nulls_first(), c("month").desc_nulls_first())
+
+
+def shape_monthly_kpi(monthly: DataFrame) -> DataFrame:
+    """Final monthly-KPI columns from one row of totals per (year, month).
+
+    ``monthly`` holds total_orders, unique_customers, total_items_sold,
+    total_revenue, price_sum and price_n.
+    """
     # One row per calendar month, so a global window stays small at any scale.
     w = Window.orderBy(c("year").asc_nulls_last(), c("month").asc_nulls_last())
     return monthly.select(
@@ -131,7 +162,7 @@ def monthly_kpi(sales: DataFrame) -> DataFrame:
         c("unique_customers").alias("new_customers_this_month"),
         F.lag("total_orders").over(w).alias("prev_month_orders"),
         F.lag("total_revenue").over(w).alias("prev_month_revenue"),
-    ).orderBy(c("year").desc_nulls_first(), c("month").desc_nulls_first())
+    )
 
 
 MONTHLY_KPI_KEY = ["year", "month"]
