@@ -20,16 +20,34 @@ c = F.col
 
 # Relative standard deviation asked of HyperLogLog++ for daily buyer counts.
 DISTINCT_RSD = 0.01
+# Dates whose estimate is below this are recounted exactly.
+EXACT_BELOW = 1000
 # Accuracy parameter of percentile_approx: rank error at most 1/accuracy of n.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_customers_daily(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buying customers per order date (NULL dates one row)."""
-    dated = with_order_date(sales)
-    return dated.groupBy(c("order_date").alias("sales_date")).agg(
-        F.approx_count_distinct("sls_cust_id", rsd).alias("approx_customers")
+def approx_distinct_customers_daily(
+    sales: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
+) -> DataFrame:
+    """Estimated distinct buying customers per order date (NULL dates one row).
+
+    Every date gets a HyperLogLog++ estimate in one pass.  Where the estimate
+    is below ``exact_below`` the count is small enough that relative error
+    matters most and an exact count is cheap (a partial aggregate on
+    (date, customer) collapses even a hot account's lines to one row), so
+    those dates are recounted exactly.  Large dates keep the sketch, whose
+    standard error there is a fraction of the allowed 5 percent.
+    """
+    dated = with_order_date(sales).select(c("order_date").alias("sales_date"), "sls_cust_id")
+    estimate = dated.groupBy("sales_date").agg(F.approx_count_distinct("sls_cust_id", rsd).alias("estimate"))
+    small = estimate.where(c("estimate") < exact_below).select(c("sales_date").alias("_small_date"))
+    exact = (
+        dated.join(small, dated["sales_date"].eqNullSafe(small["_small_date"]), "left_semi")
+        .groupBy(c("sales_date").alias("_exact_date"))
+        .agg(F.count_distinct("sls_cust_id").alias("exact"))
     )
+    joined = estimate.join(exact, estimate["sales_date"].eqNullSafe(exact["_exact_date"]), "left")
+    return joined.select("sales_date", F.coalesce(c("exact"), c("estimate")).alias("approx_customers"))
 
 
 def approx_heavy_hitter_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
