@@ -23,18 +23,30 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _yyyymmdd_candidate(c: Column) -> tuple[Column, Column]:
+    """(is valid, date) for a ``yyyymmdd`` integer, by integer arithmetic.
+
+    The day is added to the first of the month; the value names a real date
+    exactly when that lands in the same month.  No string is parsed.
+    """
+    year = F.call_function("div", c, F.lit(10000)).cast("int")
+    month = (F.call_function("div", c, F.lit(100)) % 100).cast("int")
+    day = (c % 100).cast("int")
+    shaped = c.between(10000101, 99991231) & month.between(1, 12) & day.between(1, 31)
+    candidate = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
+    return shaped & (F.month(candidate) == month), candidate
+
+
 def parsed_yyyymmdd(c) -> Column:
     """The date an 8-digit ``yyyymmdd`` integer names, or NULL if it names none."""
-    c = _col(c)
-    return F.when(
-        c.between(10000101, 99991231),
-        F.try_to_date(c.cast("string"), "yyyyMMdd"),
-    )
+    ok, candidate = _yyyymmdd_candidate(_col(c))
+    return F.when(ok, candidate)
 
 
 def is_valid_yyyymmdd(c) -> Column:
     """True when the integer is an 8-digit ``yyyymmdd`` naming a real date."""
-    return parsed_yyyymmdd(c).isNotNull()
+    ok, _ = _yyyymmdd_candidate(_col(c))
+    return F.coalesce(ok, F.lit(False))
 
 
 def yyyymmdd_to_date(c, strict: bool = True) -> Column:
@@ -45,13 +57,14 @@ def yyyymmdd_to_date(c, strict: bool = True) -> Column:
     otherwise it becomes NULL.
     """
     c = _col(c)
-    parsed = parsed_yyyymmdd(c)
+    ok, candidate = _yyyymmdd_candidate(c)
     if not strict:
-        return parsed
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("invalid yyyymmdd date: "), c.cast("string"))),
-    ).otherwise(parsed)
+        return F.when(ok, candidate)
+    return (
+        F.when(ok, candidate)
+        .when(c.isNull(), F.lit(None).cast("date"))
+        .otherwise(F.raise_error(F.concat(F.lit("invalid yyyymmdd date: "), c.cast("string"))))
+    )
 
 
 def date_to_yyyymmdd(d) -> Column:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from salesmart.functions import dates as D
 from salesmart.functions import labels as L
 from salesmart.functions.numeric import exact_ratio
-from salesmart.functions.text import distinct_list
 from salesmart.operators.dates import with_order_date
 from salesmart.operators.weights import collapse
-from salesmart.plans.marts import favorite_line
+from salesmart.operators.ranking import order_key
 
 c = F.col
 
@@ -148,25 +147,44 @@ def _sales_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def favorite_category_per_customer(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The product line each buying customer bought most often, by joined rows."""
+def _line_summary(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per buying customer: joined rows with a line, distinct lines, favorite, list.
+
+    Lines are counted per (customer, line) first; everything else is read
+    off that small table.
+    """
     sl = _sales_lines(sales, products)
-    counts = sl.groupBy("sls_cust_id").agg(
-        F.sum(F.when(c("prd_line").isNotNull(), c("w")).otherwise(0)).alias("line_rows")
+    counts = (
+        sl.where(c("prd_line").isNotNull())
+        .groupBy("sls_cust_id", "prd_line")
+        .agg(F.sum("w").alias("line_rows"))
+    )
+    order = [*order_key("line_rows", descending=True), *order_key("prd_line")]
+    best = F.min(F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(order)], c("prd_line").alias("prd_line")))
+    per = counts.groupBy("sls_cust_id").agg(
+        F.sum("line_rows").alias("line_rows"),
+        F.count(F.lit(1)).alias("category_count"),
+        best.getField("prd_line").alias("favorite_category"),
+        F.array_join(F.array_sort(F.collect_list("prd_line")), ", ").alias("all_categories"),
     )
-    fav = favorite_line(sl)
-    return counts.join(fav, "sls_cust_id", "left").select(
-        c("sls_cust_id").alias("cst_id"), "line_rows", "favorite_category"
+    buyers = sales.where(c("sls_cust_id").isNotNull()).select("sls_cust_id").distinct()
+    return buyers.join(per, "sls_cust_id", "left").select(
+        c("sls_cust_id").alias("cst_id"),
+        F.coalesce(c("line_rows"), F.lit(0)).alias("line_rows"),
+        F.coalesce(c("category_count"), F.lit(0)).alias("category_count"),
+        "favorite_category",
+        "all_categories",
     )
 
 
+def favorite_category_per_customer(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The product line each buying customer bought most often, by joined rows."""
+    return _line_summary(sales, products).select("cst_id", "line_rows", "favorite_category")
+
+
 def customer_category_list(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct product lines each buying customer bought, as sorted text."""
-    sl = _sales_lines(sales, products)
-    return sl.groupBy(c("sls_cust_id").alias("cst_id")).agg(
-        F.count_distinct("prd_line").alias("category_count"),
-        distinct_list("prd_line").alias("all_categories"),
-    )
+    return _line_summary(sales, products).select("cst_id", "category_count", "all_categories")
 
 
 def customer_revenue_concentration(sales: DataFrame, k: int = 20) -> DataFrame:

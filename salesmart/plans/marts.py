@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import dates as D
 from salesmart.functions import labels as L
 from salesmart.functions.numeric import as_money, exact_ratio, truncating_div
-from salesmart.functions.text import distinct_list, full_name
+from salesmart.functions.text import full_name
 from salesmart.operators.dates import with_dates, with_order_date
 from salesmart.operators.ranking import best_per_group, order_key, top_k
 from salesmart.operators.weights import collapse, weighted
@@ -400,21 +400,39 @@ def _sales_with_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def favorite_line(sales_lines: DataFrame, customer: str = "sls_cust_id") -> DataFrame:
-    """Most frequent non-NULL product line per customer, ties to the lowest."""
-    counts = (
+def _line_counts(sales_lines: DataFrame, customer: str) -> DataFrame:
+    return (
         sales_lines.where(c("prd_line").isNotNull() & c(customer).isNotNull())
         .groupBy(customer, "prd_line")
         .agg(F.sum("w").alias("line_rows"))
     )
+
+
+def favorite_line(sales_lines: DataFrame, customer: str = "sls_cust_id") -> DataFrame:
+    """Most frequent non-NULL product line per customer, ties to the lowest."""
     return best_per_group(
-        counts,
+        _line_counts(sales_lines, customer),
         [customer],
         [order_key("line_rows", descending=True), order_key("prd_line")],
         ["prd_line"],
     ).withColumnRenamed("prd_line", "favorite_category")
 
 
+def line_preferences(sales_lines: DataFrame, customer: str = "sls_cust_id") -> DataFrame:
+    """Favorite line and the sorted list of distinct lines, per customer.
+
+    Both come from one table of (customer, line) counts, which holds a few
+    rows per customer however many lines the customer bought.
+    """
+    counts = _line_counts(sales_lines, customer)
+    keys = [*order_key("line_rows", descending=True), *order_key("prd_line")]
+    best = F.min(F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], c("prd_line").alias("prd_line")))
+    return counts.groupBy(customer).agg(
+        best.getField("prd_line").alias("favorite_category"),
+        F.array_join(F.array_sort(F.collect_list("prd_line")), ", ").alias("all_categories"),
+    )
+
+
 def customer_dashboard(
     customers: DataFrame,
     demographics: DataFrame,
@@ -442,9 +460,8 @@ def customer_dashboard(
         F.sum(c("sls_sales") * w).alias("sales_sum"),
         F.sum(F.when(c("sls_sales").isNotNull(), w)).alias("sales_n"),
         F.max("sls_order_dt").alias("last_order_date"),
-        distinct_list("prd_line").alias("all_categories"),
     )
-    per_customer = per_customer.join(favorite_line(sl), "sls_cust_id", "left")
+    per_customer = per_customer.join(line_preferences(sl), "sls_cust_id", "left")
     joined = people.join(per_customer, people["cst_id"] == per_customer["sls_cust_id"], "left")
     spent = weighted("sales_sum")
     age = D.age_years("bdate", as_of_c)
@@ -475,6 +492,10 @@ def customer_dashboard(
 # ---------------------------------------------------------------------------
 
 
+# Buyer-type labels in ascending order, the order the product list shows them in.
+_BUYER_LABELS = sorted([label for _, label in L.BUYER_TYPES[0]] + [L.BUYER_TYPES[1]])
+
+
 def product_performance(
     products: DataFrame,
     sales: DataFrame,
@@ -504,7 +525,10 @@ def product_performance(
             F.count("sls_price").alias("price_n"),
             F.min("sls_price").alias("min_price"),
             F.max("sls_price").alias("max_price"),
-            distinct_list(L.buyer_type("sls_quantity")).alias("buyer_types"),
+            *[
+                F.max(L.buyer_type("sls_quantity") == label).alias(f"_is_{i}")
+                for i, label in enumerate(_BUYER_LABELS)
+            ],
         )
     )
     top = top_customer_per_product(sales, customers).select(
@@ -544,7 +568,9 @@ def product_performance(
         c("prd_end_dt").alias("product_end_date"),
         L.product_status("prd_start_dt", "prd_end_dt", as_of_c).alias("product_status"),
         F.coalesce(c("customers"), F.lit(0)).alias("unique_customers"),
-        F.coalesce(c("buyer_types"), F.lit(L.BUYER_TYPES[1])).alias("customer_segments"),
+        F.when(c("sls_prd_key").isNull(), F.lit(L.BUYER_TYPES[1]))
+        .otherwise(F.concat_ws(", ", *[F.when(c(f"_is_{i}"), label) for i, label in enumerate(_BUYER_LABELS)]))
+        .alias("customer_segments"),
         "top_customer",
     ).orderBy(c("total_revenue").desc_nulls_first())
 
@@ -554,6 +580,27 @@ def product_performance(
 # ---------------------------------------------------------------------------
 
 
+def most_common(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
+    """Most frequent non-NULL ``value`` per ``keys``, ties to the lowest value.
+
+    Counted per (keys, value) with a partial aggregate and picked with
+    ``min(struct)``, so it needs no per-group hash map of values.
+    """
+    counts = df.where(c(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    best = best_per_group(counts, keys, [order_key("_n", descending=True), order_key(value)], [value])
+    return best.withColumnRenamed(value, alias)
+
+
+def _join_on_grain(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on grouping keys that may be NULL (NULL matches NULL)."""
+    renamed = right.select(*[c(k).alias(f"_g_{k}") for k in keys], *[c(x) for x in right.columns if x not in keys])
+    cond = None
+    for k in keys:
+        part = left[k].eqNullSafe(renamed[f"_g_{k}"])
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, "left").drop(*[f"_g_{k}" for k in keys])
+
+
 def sales_time_analysis(
     sales: DataFrame, products: DataFrame, categories: DataFrame, customers: DataFrame
 ) -> DataFrame:
@@ -588,8 +635,10 @@ def sales_time_analysis(
         F.count("days_until_due").alias("due_n"),
         F.count_if(c("days_to_ship") <= 2).alias("fast_n"),
         F.count_if(c("days_to_ship") > 5).alias("slow_n"),
-        F.mode("cst_gndr", deterministic=True).alias("most_common_gender"),
-        F.mode("cst_marital_status", deterministic=True).alias("most_common_marital_status"),
+    )
+    agg = _join_on_grain(agg, most_common(joined, grain, "cst_gndr", "most_common_gender"), grain)
+    agg = _join_on_grain(
+        agg, most_common(joined, grain, "cst_marital_status", "most_common_marital_status"), grain
     )
     taxonomy = collapse(categories.select("cat", "subcat"), ["cat", "subcat"])
     rows = agg.join(taxonomy, agg["prd_line"] == taxonomy["cat"], "left")
