@@ -31,23 +31,43 @@ def approx_distinct_customers_daily(
 ) -> DataFrame:
     """Estimated distinct buying customers per order date (NULL dates one row).
 
-    Every date gets a HyperLogLog++ estimate in one pass.  Where the estimate
-    is below ``exact_below`` the count is small enough that relative error
-    matters most and an exact count is cheap (a partial aggregate on
-    (date, customer) collapses even a hot account's lines to one row), so
-    those dates are recounted exactly.  Large dates keep the sketch, whose
-    standard error there is a fraction of the allowed 5 percent.
+    A first, cheap pass counts the rows of each date (a partial count per
+    task, one small row per date).  Dates with fewer than ``exact_below``
+    rows cannot hold ``exact_below`` customers; they are counted exactly,
+    which costs little because a partial aggregate on (date, customer)
+    collapses even a hot account's lines to one row per task.  Only the
+    dates with many rows get a HyperLogLog++ sketch, whose dense register
+    array would otherwise be allocated and shuffled for every date; of
+    those, dates whose estimate is still below ``exact_below`` are recounted
+    exactly too, since there the relative error matters most.  Large dates
+    keep the sketch, whose standard error is a fraction of the allowed
+    5 percent.
     """
     dated = with_order_date(sales).select(c("order_date").alias("sales_date"), "sls_cust_id")
-    estimate = dated.groupBy("sales_date").agg(F.approx_count_distinct("sls_cust_id", rsd).alias("estimate"))
-    small = estimate.where(c("estimate") < exact_below).select(c("sales_date").alias("_small_date"))
+    rows = dated.groupBy("sales_date").agg(F.count(F.lit(1)).alias("rows"))
+
+    def dates(frame: DataFrame, name: str) -> DataFrame:
+        return frame.select(c("sales_date").alias(name))
+
+    def on_dates(frame: DataFrame, name: str) -> DataFrame:
+        return dated.join(frame, dated["sales_date"].eqNullSafe(frame[name]), "left_semi")
+
+    busy = dates(rows.where(c("rows") >= exact_below), "_busy_date")
+    estimate = on_dates(busy, "_busy_date").groupBy("sales_date").agg(
+        F.approx_count_distinct("sls_cust_id", rsd).alias("estimate")
+    )
+    small = dates(rows.where(c("rows") < exact_below), "_small_date").unionByName(
+        dates(estimate.where(c("estimate") < exact_below), "_small_date")
+    )
     exact = (
-        dated.join(small, dated["sales_date"].eqNullSafe(small["_small_date"]), "left_semi")
-        .groupBy(c("sales_date").alias("_exact_date"))
+        on_dates(small, "_small_date")
+        .groupBy("sales_date")
         .agg(F.count_distinct("sls_cust_id").alias("exact"))
     )
-    joined = estimate.join(exact, estimate["sales_date"].eqNullSafe(exact["_exact_date"]), "left")
-    return joined.select("sales_date", F.coalesce(c("exact"), c("estimate")).alias("approx_customers"))
+    counted = exact.select(c("sales_date"), c("exact").alias("approx_customers")).unionByName(
+        estimate.where(c("estimate") >= exact_below).select(c("sales_date"), c("estimate").alias("approx_customers"))
+    )
+    return counted
 
 
 def approx_heavy_hitter_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
