@@ -6,15 +6,26 @@ of its products are, so baskets are first cut down to frequent products, and
 only pairs of those are formed.  Pair counts are combined map-side right
 after the self-join, so the shuffle carries one row per distinct pair per
 task rather than one per basket.
+
+A basket's pairs grow with the square of its size, so one huge basket (a
+hot account ordering most of the catalogue) must not land in one task.
+Baskets with more than ``split_items`` frequent products have their pair
+grid cut into blocks by a hash of each product: a basket of n products in
+``k = ceil(n / split_items)`` parts is joined as ``k * k`` tasks of at most
+about ``split_items ** 2`` pairs each, and every pair still falls in
+exactly one block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 c = F.col
 
+# Baskets with more frequent products than this have their pairs formed in blocks.
+SPLIT_BASKET_ITEMS = 2000
+
 
 def baskets(sales: DataFrame) -> DataFrame:
     """Distinct (order, product) pairs of lines with both values present."""
@@ -30,13 +41,35 @@ def item_support(basket_items: DataFrame) -> DataFrame:
     return basket_items.groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def pair_counts(basket_items: DataFrame, min_orders: int) -> DataFrame:
+def pair_counts(basket_items: DataFrame, min_orders: int, split_items: int = SPLIT_BASKET_ITEMS) -> DataFrame:
     """Unordered product pairs (a < b) held by at least ``min_orders`` baskets."""
     frequent = item_support(basket_items).where(c("orders") >= min_orders).select("item")
     kept = basket_items.join(frequent, "item", "left_semi")
-    left = kept.select(c("order_id"), c("item").alias("product_a"))
-    right = kept.select(c("order_id").alias("_order"), c("item").alias("product_b"))
-    pairs = left.join(right, (left["order_id"] == right["_order"]) & (left["product_a"] < right["product_b"]))
+    # A basket holds at most one row per product, so even the hottest order
+    # brings no more rows than the catalogue to the task that sizes it.
+    size = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    parts = F.greatest(F.lit(1), F.ceil(size / F.lit(split_items))).cast("int")
+    tagged = kept.select("order_id", "item", parts.alias("_parts")).withColumn(
+        "_block", F.pmod(F.xxhash64("item"), c("_parts")).cast("int")
+    )
+    every_block = F.explode(F.sequence(F.lit(0), c("_parts") - 1))
+    # A product on the left sits in row block ``_block`` of every column block;
+    # on the right in column block ``_block`` of every row block.  Ordinary
+    # baskets have one part, so this is the plain self-join on the order.
+    left = tagged.select(
+        c("order_id"), c("item").alias("product_a"), c("_block").alias("_row"), every_block.alias("_col")
+    )
+    right = tagged.select(
+        c("order_id").alias("_order"), c("item").alias("product_b"),
+        every_block.alias("_row_r"), c("_block").alias("_col_r"),
+    )
+    pairs = left.join(
+        right,
+        (left["order_id"] == right["_order"])
+        & (left["_row"] == right["_row_r"])
+        & (left["_col"] == right["_col_r"])
+        & (left["product_a"] < right["product_b"]),
+    )
     return (
         pairs.groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders_together"))

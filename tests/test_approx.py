@@ -97,3 +97,23 @@ def test_frequent_pairs_match_brute_force(spark):
     assert math.isclose(ab.support, 3 / 5) and math.isclose(ab.confidence, 1.0)
     assert math.isclose(ab.lift, 1.0 * 5 / 4)
     assert set(rules) == {("A", "B"), ("B", "A"), ("B", "C"), ("C", "B")}
+
+
+def test_frequent_pairs_split_large_baskets_into_blocks(spark):
+    # One hot order holds 23 products; with blocks of 4 its pairs are formed
+    # in 6 x 6 blocks, and every pair must still be counted exactly once.
+    hot = [f"P{i:02d}" for i in range(23)]
+    baskets = {"HOT": hot + hot[:5], "O2": hot[:3], "O3": hot[20:], "O4": ["P00", "P22"], "O5": ["P01"]}
+    rows = []
+    for order, items in baskets.items():
+        rows += [sale(order, item, 1) for item in items]
+    items = B.baskets(frames(spark, sales=rows)["sales"])
+    expected = {}
+    for basket in baskets.values():
+        for a, b in combinations(sorted(set(basket)), 2):
+            expected[(a, b)] = expected.get((a, b), 0) + 1
+    for split in (4, 1, 1000):
+        got = {(r.product_a, r.product_b): r.orders_together for r in B.pair_counts(items, 1, split).collect()}
+        assert got == expected
+    got = {(r.product_a, r.product_b): r.orders_together for r in B.pair_counts(items, 2, 4).collect()}
+    assert got == {k: v for k, v in expected.items() if v >= 2}
