@@ -26,6 +26,7 @@ from salesmart.plans import approx as A
 from salesmart.plans import basket as B
 from salesmart.plans import customers as C
 from salesmart.plans import marts as M
+from salesmart.plans import mix as MX
 from salesmart.plans import models as ML
 from salesmart.plans import products as P
 from salesmart.plans import quality as Q
@@ -325,6 +326,11 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     return C.customer_rfm(_tables(spark, folder).sales, AS_OF)
 
 
+def lapsed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers without an order in the year before the reference date."""
+    return C.lapsed_customers(_tables(spark, folder).sales, AS_OF, 365)
+
+
 def cohort_retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly retention of first-purchase cohorts."""
     return C.cohort_retention_monthly(_tables(spark, folder).sales)
@@ -405,6 +411,17 @@ def sales_by_buyer_type(spark: SparkSession, folder: str) -> DataFrame:
     return P.sales_by_buyer_type(_tables(spark, folder).sales)
 
 
+def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and share per number of lines in an order."""
+    return MX.order_size_distribution(_tables(spark, folder).sales)
+
+
+def line_month_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product line's revenue per month and its share of the month."""
+    t = _tables(spark, folder)
+    return MX.line_month_revenue_share(t.sales, t.products)
+
+
 def sales_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per weekday of the order date."""
     return TL.sales_by_weekday(_tables(spark, folder).sales)

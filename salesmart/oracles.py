@@ -58,6 +58,9 @@ ORACLE_SQL: dict[str, str] = {
     "sales_data_quality_summary": _plans("sales_rule_violations"),
     "customer_age_bands": _plans("customer_ages"),
     "customer_spend_tiers": _plans("customer_spend_with_tiers"),
+    "lapsed_customers": _plans("lapsed_buyers"),
+    "order_size_distribution": _plans("order_size_counts"),
+    "line_month_revenue_share": _plans("line_month_revenue"),
     "customer_rfm": _plans("customer_recency_frequency_monetary"),
     "cohort_retention_monthly": _plans("cohort_activity"),
     "running_customer_revenue": _plans("customer_daily_running_revenue"),

@@ -76,6 +76,29 @@ def customer_rfm(sales: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def lapsed_customers(sales: DataFrame, as_of=None, days: int = 365) -> DataFrame:
+    """Buyers whose last order date is more than ``days`` before ``as_of``.
+
+    One partial aggregate per customer (last date, distinct orders, spend),
+    then a filter: a hot account is combined map-side like any other.
+    Customers without any order date are left out.
+    """
+    per = (
+        with_order_date(sales)
+        .where(c("sls_cust_id").isNotNull())
+        .groupBy(c("sls_cust_id").alias("cst_id"))
+        .agg(
+            F.max("order_date").alias("last_order_date"),
+            F.count_distinct("sls_ord_num").alias("orders"),
+            F.sum("sls_sales").alias("lifetime_revenue"),
+        )
+    )
+    since = F.datediff(D.as_of_column(as_of), c("last_order_date"))
+    return per.select(
+        "cst_id", "last_order_date", since.alias("days_since_last_order"), "orders", "lifetime_revenue"
+    ).where(c("days_since_last_order") > days)
+
+
 def _dated_buyers(sales: DataFrame) -> DataFrame:
     return (
         with_order_date(sales)
@@ -233,6 +256,7 @@ __all__ = [
     "customer_age_bands",
     "customer_category_list",
     "customer_revenue_concentration",
+    "lapsed_customers",
     "customer_rfm",
     "customer_spend_tiers",
     "cohort_retention_monthly",
