@@ -591,6 +591,26 @@ def most_common(df: DataFrame, keys: list[str], value: str, alias: str) -> DataF
     return best.withColumnRenamed(value, alias)
 
 
+def most_common_each(df: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame:
+    """The :func:`most_common` value of each column in ``values`` per ``keys``.
+
+    One scan serves every column: grouping sets count rows per (keys, value)
+    for each column at once, and a second aggregate picks each column's most
+    frequent non-NULL value (ties to the lowest) with ``min(struct)``.
+    ``values`` maps each column to the name of its result.
+    """
+    sets = [[*keys, v] for v in values]
+    counts = df.groupingSets(sets, *keys, *values).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.grouping(v).alias(f"_rolled_{v}") for v in values]
+    )
+    picks = []
+    for v, alias in values.items():
+        mine = (c(f"_rolled_{v}") == 0) & c(v).isNotNull()
+        best = F.min(F.when(mine, F.struct((-c("_n")).alias("n"), c(v).alias("v"))))
+        picks.append(best["v"].alias(alias))
+    return counts.groupBy(*keys).agg(*picks)
+
+
 def _join_on_grain(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Left join on grouping keys that may be NULL (NULL matches NULL)."""
     renamed = right.select(*[c(k).alias(f"_g_{k}") for k in keys], *[c(x) for x in right.columns if x not in keys])
@@ -636,9 +656,11 @@ def sales_time_analysis(
         F.count_if(c("days_to_ship") <= 2).alias("fast_n"),
         F.count_if(c("days_to_ship") > 5).alias("slow_n"),
     )
-    agg = _join_on_grain(agg, most_common(joined, grain, "cst_gndr", "most_common_gender"), grain)
     agg = _join_on_grain(
-        agg, most_common(joined, grain, "cst_marital_status", "most_common_marital_status"), grain
+        agg,
+        most_common_each(joined, grain, {"cst_gndr": "most_common_gender",
+                                         "cst_marital_status": "most_common_marital_status"}),
+        grain,
     )
     taxonomy = collapse(categories.select("cat", "subcat"), ["cat", "subcat"])
     rows = agg.join(taxonomy, agg["prd_line"] == taxonomy["cat"], "left")
