@@ -236,3 +236,30 @@ def test_sale_with_unknown_product_kept_only_where_left_joined(spark):
     dash = M.customer_dashboard(t["customers"], t["demographics"], t["sales"], t["products"], AS_OF).first()
     assert dash.total_spent == 10 and dash.favorite_category is None
     assert as_set(M.category_sales(t["products"], t["sales"], t["categories"]).select("orders_count")) == {(0,)}
+
+
+def test_most_common_each_matches_brute_force(spark):
+    import random
+    from collections import Counter
+
+    rnd = random.Random(5)
+    rows = []
+    for _ in range(400):
+        key = rnd.choice(["a", "b", "c", None])
+        rows.append((key, rnd.choice(["F", "M", None]), rnd.choice(["S", "M", "D", None])))
+    rows += [("tie", "F", "S"), ("tie", "M", "M"), ("tie", None, None), ("tie", None, None)]
+    rows += [("empty", None, None)]
+    df = spark.createDataFrame(rows, "k string, g string, m string")
+    got = {r.k: (r.mg, r.mm) for r in M.most_common_each(df, ["k"], {"g": "mg", "m": "mm"}).collect()}
+
+    def mode(values):
+        counts = Counter(v for v in values if v is not None)
+        if not counts:
+            return None
+        top = max(counts.values())
+        return min(v for v, n in counts.items() if n == top)
+
+    keys = {r[0] for r in rows}
+    expected = {k: (mode(r[1] for r in rows if r[0] == k), mode(r[2] for r in rows if r[0] == k)) for k in keys}
+    assert got == expected
+    assert got["tie"] == ("F", "M") and got["empty"] == (None, None)
