@@ -26,7 +26,14 @@ def write_clustered(df: DataFrame, path: str, date_col: str, files_per_year: int
     """
     year = _year_column(date_col)
     out = df.withColumn(year, F.year(date_col))
-    ranged = out.repartitionByRange(files_per_year, date_col) if files_per_year else out.repartitionByRange(date_col)
+    # The range key continues past the date with a hash of the row and of the
+    # task that read it, so a date holding much of the table is cut into
+    # several files instead of one write task, and even identical copies
+    # spread once they come from different tasks.  The hash is deterministic,
+    # so a retried task writes the same rows.
+    spread = F.xxhash64(*out.columns, F.spark_partition_id())
+    keys = [F.col(date_col), spread]
+    ranged = out.repartitionByRange(files_per_year, *keys) if files_per_year else out.repartitionByRange(*keys)
     ranged.sortWithinPartitions(date_col).write.mode("overwrite").partitionBy(year).parquet(path)
 
 

@@ -209,3 +209,21 @@ def test_read_clustered_filters_both_ends(spark, scratch):
     got = read_clustered(spark, path, dt.date(2023, 1, 2), dt.date(2023, 1, 2)).collect()
     assert [r.v for r in got] == [2]
     assert read_clustered(spark, path).where(F.col("v") > 0).count() == 2
+
+
+def test_clustered_write_spreads_a_hot_date_and_keeps_copies(spark, scratch):
+    hot = dt.date(2023, 3, 1)
+    rows = [(hot, i % 5) for i in range(4000)] + [(hot, 99)] * 500  # repeated identical rows
+    rows += [(dt.date(2023, 1, 1), 1), (dt.date(2023, 12, 31), 2), (None, 3)]
+    df = spark.createDataFrame(rows, "sales_date date, v int").repartition(4)
+    path = os.path.join(scratch, "hot")
+    write_clustered(df, path, "sales_date", files_per_year=8)
+    back = read_clustered(spark, path)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    hot_files = back.where(F.col("sales_date") == F.lit(hot)).select(F.input_file_name()).distinct().count()
+    assert hot_files > 1
+    # Every file still holds one contiguous date range, so min/max pruning stays tight.
+    per_file = back.where(F.col("sales_date").isNotNull()).groupBy(F.input_file_name().alias("f")).agg(
+        F.min("sales_date").alias("lo"), F.max("sales_date").alias("hi")).collect()
+    spans = sorted((r.lo, r.hi) for r in per_file)
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
