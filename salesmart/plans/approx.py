@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.dates import with_order_date
@@ -76,23 +76,25 @@ def approx_heavy_hitter_products(sales: DataFrame, share: float = 0.01) -> DataF
     ``freqItems`` finds, in one pass with memory bounded by ``1/support``
     counters per partition, a candidate set that contains every product above
     the support.  The support is set below ``share`` so that no true heavy
-    hitter is missed; the candidates (at most ``1/support`` keys, a bounded
-    list) are then counted exactly in a second pass and cut at ``share``.
+    hitter is missed.  A second pass counts every candidate exactly and all
+    other lines as one group, so the grand total comes from the same pass;
+    its result has at most ``1/support + 1`` rows, and the cut at ``share``
+    of the total runs over that bounded result.
     """
-    total = sales.count()
-    if total == 0:
-        return sales.sparkSession.createDataFrame([], "prd_key string, approx_lines bigint")
+    empty = sales.sparkSession.createDataFrame([], "prd_key string, approx_lines bigint")
     support = max(share * 0.5, 1e-4)
     found = sales.stat.freqItems(["sls_prd_key"], support).first()[0]
     candidates = [k for k in found if k is not None]
     if not candidates:
-        return sales.sparkSession.createDataFrame([], "prd_key string, approx_lines bigint")
-    counts = (
-        sales.where(c("sls_prd_key").isin(candidates))
-        .groupBy(c("sls_prd_key").alias("prd_key"))
-        .agg(F.count(F.lit(1)).alias("approx_lines"))
+        return empty
+    key = F.when(c("sls_prd_key").isin(candidates), c("sls_prd_key"))
+    counts = sales.groupBy(key.alias("prd_key")).agg(F.count(F.lit(1)).alias("approx_lines"))
+    total = F.sum("approx_lines").over(Window.partitionBy())
+    return (
+        counts.select("prd_key", "approx_lines", total.alias("_total"))
+        .where(c("prd_key").isNotNull() & (c("approx_lines") >= F.lit(share) * c("_total")))
+        .drop("_total")
     )
-    return counts.where(c("approx_lines") >= F.lit(share * total))
 
 
 def approx_revenue_quantiles_by_line(

@@ -48,6 +48,14 @@ def test_heavy_hitters_with_a_hot_key(spark):
     assert [(r.prd_key, r.approx_lines) for r in got] == [("HOT", 400)]
 
 
+def test_heavy_hitters_count_null_keys_in_the_total_only(spark):
+    # 1000 lines: A on 20 (2 %), B on 9 (0.9 %), 200 without a product key.
+    rows = [sale(f"A{i}", "A", 1) for i in range(20)] + [sale(f"B{i}", "B", 1) for i in range(9)]
+    rows += [sale(f"N{i}", None, 1) for i in range(200)] + [sale(f"R{i}", f"R{i}", 1) for i in range(771)]
+    got = A.approx_heavy_hitter_products(frames(spark, sales=rows)["sales"], 0.01).collect()
+    assert [(r.prd_key, r.approx_lines) for r in got] == [("A", 20)]
+
+
 def test_quantile_positions_within_one_percent(spark):
     t = SalesTables(spark, data_dir("sf0.01"))
     got = A.approx_revenue_quantiles_by_line(t.sales, t.products).collect()
