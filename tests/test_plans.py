@@ -59,3 +59,13 @@ def test_taxonomy_is_joined_after_aggregation(spark):
     sales_aggregate = next(i for i, line in enumerate(lines) if "count(distinct sls_ord_num" in line)
     # Parents print above children: the taxonomy joins the aggregated sales.
     assert taxonomy_join < sales_aggregate
+
+
+def _sales_scans(df) -> int:
+    return sum(1 for line in plan_of(df).splitlines() if "FileScan" in line and "crm_sales_details.parquet" in line)
+
+
+def test_seasonality_mart_scans_sales_twice(spark):
+    t = SalesTables(spark, data_dir("sf0.001"))
+    df = M.sales_time_analysis(t.sales, t.products, t.categories, t.customers)
+    assert _sales_scans(df) == 2  # measures, and both buyer-profile modes in one pass
