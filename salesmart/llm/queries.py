@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from salesmart.llm.decontamination import find_benchmark_passages
 from salesmart.llm.exact_dedup import mark_copies
 from salesmart.llm.line_dedup import LineIndex
+from salesmart.llm.link_trust import judge_urls
 from salesmart.llm.mixing import mix_sources
 from salesmart.llm.near_dedup import near_duplicates
+from salesmart.llm.pii import find_personal_data, train_proposals
+from salesmart.llm.secrets import find_secrets, span_report, train_randomness
 from salesmart.llm.tables import read_table, whole_text
 from salesmart.llm.token_counts import count_tokens
 from salesmart.llm.toxicity import score_toxicity, train_toxicity
@@ -22,6 +25,24 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document, as counts and places."""
+    docs = read_table(spark, folder, "documents")
+    return span_report(find_personal_data(docs, train_proposals(docs)), ("email", "ip", "card", "phone"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL may be crawled, by rule or by the standing of its host."""
+    allow, block = ["com/", "www.example.com/en/"], ["example.com/en/", "net/es/", "net/fr/"]
+    return judge_urls(read_table(spark, folder, "pages"), allow, block)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in each document, as counts and places."""
+    docs = read_table(spark, folder, "documents")
+    return span_report(find_secrets(docs, train_randomness(docs)), ("assign", "access", "hex"))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document by the word tokenizer in the folder that TOKENIZER_DIR names."""
     return count_tokens(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
