@@ -32,6 +32,7 @@ WORDS = 5
 BANDS, ROWS = 12, 4
 DF_BITS = 18  # document frequencies are counted in this many hashed cells
 SMOOTHING = 0.1  # shingles in far fewer than this share of the texts all count alike
+OTHER_TEXTS = 1000  # texts assumed besides those given, so that few texts say little about what is common
 LEVELS, STEP = 40, 0.1  # weights are rounded to powers of e**STEP
 TABLE_BITS = 16
 BLOCK_BYTES = 4 << 20
@@ -42,7 +43,7 @@ class _Sampler:
     """Turns texts into weighted shingles and weighted shingles into samples."""
 
     def __init__(self, frequencies: np.ndarray, n_texts: int):
-        share = frequencies / max(1, n_texts)
+        share = frequencies / (n_texts + OTHER_TEXTS)
         idf = np.log1p(1 / (share + SMOOTHING)) / np.log1p(1 / SMOOTHING)
         self.log_idf = np.log(idf).astype(np.float32)
 

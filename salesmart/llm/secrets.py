@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.spans import digest, let, matches, spans_of, without_overlap
-from salesmart.llm.tables import whole_text
+from salesmart.llm.tables import hashed_sample, whole_text
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -61,18 +61,16 @@ def base_spans(text: Column) -> Column:
 def train_randomness(docs: DataFrame, most_documents: int = 1000) -> RandomnessModel:
     """Learn both models from labelled samples.
 
-    The secrets come from up to ``most_documents`` texts that hold a known
-    format, the ordinary strings from as many that hold none; both are chosen
-    by a hash of the text, so a rerun takes the same ones.  Without samples
+    The secrets come from about ``most_documents`` texts that hold a known
+    format, the ordinary strings from about as many others.  Without samples
     of either kind there is no model, and only known formats are found.
     """
     text = F.col("text")
     known = text.rlike(f"{ASSIGN}|{ACCESS}|{HEX}")
-    order = F.xxhash64("text")
-    texts = docs.select(whole_text().alias("text")).filter("text <> ''")
-    secret = texts.filter(known).orderBy(order).limit(most_documents)
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    secret = hashed_sample(texts.filter(known), most_documents, "doc_id")
     values = F.concat(F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(1)), F.regexp_extract_all("text", F.lit(f"{ACCESS}|{HEX}"), F.lit(0)))
-    plain = texts.filter(~known).orderBy(order).limit(most_documents)
+    plain = hashed_sample(texts, most_documents, "doc_id").filter(~known)
     words = F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_=-]{5,}"), F.lit(0))
     samples = secret.select(F.lit(True).alias("secret"), F.explode(F.filter(values, lambda v: F.length(v) >= 12)).alias("value"))
     samples = samples.union(plain.select(F.lit(False).alias("secret"), F.explode(words).alias("value")))

@@ -41,3 +41,15 @@ def join_statistics(rows: DataFrame, statistics: DataFrame, keys: list[str], how
     left = rows.withColumn("_part", part)
     right = statistics.withColumn("_part", part)
     return left.join(right, [*keys, "_part"], how).drop("_part")
+
+
+def hashed_sample(rows: DataFrame, most: int, *key: str) -> DataFrame:
+    """About ``most`` rows, or all if there are fewer, chosen by a hash of their key.
+
+    Each row is chosen on its own from the number of rows, so nothing is
+    sorted or gathered, and a rerun takes the same rows.  The limit only acts
+    when very many rows share one key.
+    """
+    share = min(1.0, most / max(rows.count(), 1))
+    place = F.pmod(F.xxhash64(*key, F.lit(3)), F.lit(1 << 40))
+    return rows.filter(place < int(share * (1 << 40))).limit(2 * most)

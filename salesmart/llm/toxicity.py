@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import whole_text
+from salesmart.llm.tables import hashed_sample, whole_text
 
 FEATURE_BITS = 22
 WORD = re.compile(r"\w+")
@@ -124,9 +124,8 @@ def train_toxicity(
     """Fit the classifier on the documents outside the held-out fifth.
 
     Reads ``doc_id`` and ``text`` of ``docs`` and ``doc_id`` and ``toxic`` of
-    ``labels``.  At most ``most_positive`` toxic and ``most_unlabelled`` other
-    documents are used, chosen by a hash of the id, so a rerun takes the same
-    ones.  The share of toxic texts is taken from all labels.  Without toxic
+    ``labels``.  About ``most_positive`` toxic and ``most_unlabelled`` other
+    documents are used.  The share of toxic texts is taken from all labels.  Without toxic
     examples every text scores 0.
     """
     learnt = labels.filter(~held_out() & F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
@@ -134,10 +133,9 @@ def train_toxicity(
     prior = learnt.agg(F.avg("toxic")).first()[0]
     if not prior:
         return ToxicityModel(bias=-30.0)
-    order = F.xxhash64("doc_id")
-    toxic = learnt.filter("toxic = 1").orderBy(order, "doc_id").limit(most_positive).select("doc_id", F.lit(True).alias("is_toxic"))
+    toxic = hashed_sample(learnt.filter("toxic = 1"), most_positive, "doc_id").select("doc_id", F.lit(True).alias("is_toxic"))
     others = docs.filter(~held_out() & F.col("doc_id").isNotNull()).select("doc_id")
-    others = others.orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(most_unlabelled).select("doc_id", F.lit(False).alias("is_toxic"))
+    others = hashed_sample(others, most_unlabelled, "doc_id").distinct().select("doc_id", F.lit(False).alias("is_toxic"))
     chosen = F.broadcast(toxic.unionByName(others))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
