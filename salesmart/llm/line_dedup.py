@@ -214,8 +214,10 @@ class LineIndex:
         lines; rows repeated under one id are treated alike.
         """
         identity = [F.xxhash64("doc_id").alias("_id"), F.xxhash64(whole_text()).alias("_text")]
-        keys = F.posexplode(F.transform(_lines(whole_text()), lambda x: _line_key(x, self.least_characters))).alias("place", "key")
-        lines = docs.select("doc_id", *identity, keys).filter("key is not null").select("doc_id", "_id", "_text", "place", "key.*")
+        keys = F.transform(_lines(whole_text()), lambda x: _line_key(x, self.least_characters))
+        # The hashes are taken before the lines are spread out, so no line carries its whole text along.
+        lines = docs.select("doc_id", *identity, keys.alias("keys")).select("doc_id", "_id", "_text", F.posexplode("keys").alias("place", "key"))
+        lines = lines.filter("key is not null").select("doc_id", "_id", "_text", "place", "key.*")
         shared = self.counts.filter(F.col("n_docs") >= self.least_documents).select(*KEY, "keep_id")
         lost = join_statistics(self._maybe_shared(lines), shared, KEY, "inner").filter(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
         lost = lost.groupBy("_id", "_text").agg(F.collect_set("place").alias("dropped"))
