@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from salesmart import schemas as S
 from salesmart.operators import validation
 from salesmart.operators.dates import with_dates
-from salesmart.operators.keys import duplicate_keys
 from salesmart.operators.merge import upsert_extract
 from salesmart.plans import approx as A
 from salesmart.plans import basket as B
@@ -201,10 +200,11 @@ def publish_monthly_kpi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Category values repeated in the category sales view under its one-column key."""
+    """Publish the category sales view under its one-column key; the values that repeat, which block it."""
     t = _tables(spark, folder)
     rows = M.category_sales(t.products, t.sales, t.categories)
-    return duplicate_keys(rows, M.CATEGORY_SALES_ORIGINAL_KEY)
+    warehouse = Warehouse.fresh(spark, "unique-key")
+    return warehouse.publish("category_sales", rows, M.CATEGORY_SALES_ORIGINAL_KEY).duplicates
 
 
 def clustered_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +258,11 @@ def resume_refresh_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     except R.RefreshStopped:
         pass
     R.refresh_all(warehouse, t, "refresh", AS_OF)
-    rows = [(view, warehouse.published_rows(view)) for view in R.VIEWS]
+    rows = []
+    for view in R.VIEWS:
+        # A view that was never published has its snapshot from before the refresh.
+        old = [e.path for e in warehouse.events(view) if e.batch_id != "refresh"][-1]
+        rows.append((view, spark.read.parquet(warehouse.published_path(view) or old).count()))
     return spark.createDataFrame(rows, RESUME_SCHEMA)
 
 

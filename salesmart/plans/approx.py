@@ -9,8 +9,6 @@ many distinct values a hot group holds.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,56 +16,24 @@ from salesmart.operators.dates import with_order_date
 
 c = F.col
 
-# Relative standard deviation asked of HyperLogLog++ for daily buyer counts.
-DISTINCT_RSD = 0.01
-# Dates whose estimate is below this are recounted exactly.
-EXACT_BELOW = 1000
+# Registers of a buyer sketch are 2 to this power; the relative error is about 0.8 percent.
+DISTINCT_LOG_REGISTERS = 14
+# Smallest support that freqItems accepts.
+LEAST_SUPPORT = 1e-4
 # Accuracy parameter of percentile_approx: rank error at most 1/accuracy of n.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_customers_daily(
-    sales: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
+def approx_distinct_customers_daily(sales: DataFrame, log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
     """Estimated distinct buying customers per order date (NULL dates one row).
 
-    A first, cheap pass counts the rows of each date (a partial count per
-    task, one small row per date).  Dates with fewer than ``exact_below``
-    rows cannot hold ``exact_below`` customers; they are counted exactly,
-    which costs little because a partial aggregate on (date, customer)
-    collapses even a hot account's lines to one row per task.  Only the
-    dates with many rows get a HyperLogLog++ sketch, whose dense register
-    array would otherwise be allocated and shuffled for every date; of
-    those, dates whose estimate is still below ``exact_below`` are recounted
-    exactly too, since there the relative error matters most.  Large dates
-    keep the sketch, whose standard error is a fraction of the allowed
-    5 percent.
+    One pass over the sales keeps a sketch of the customers of each date.  A
+    sketch stays small and exact while a date has few customers and grows to
+    a fixed size at most, so every date is treated alike.
     """
-    dated = with_order_date(sales).select(c("order_date").alias("sales_date"), "sls_cust_id")
-    rows = dated.groupBy("sales_date").agg(F.count(F.lit(1)).alias("rows"))
-
-    def dates(frame: DataFrame, name: str) -> DataFrame:
-        return frame.select(c("sales_date").alias(name))
-
-    def on_dates(frame: DataFrame, name: str) -> DataFrame:
-        return dated.join(frame, dated["sales_date"].eqNullSafe(frame[name]), "left_semi")
-
-    busy = dates(rows.where(c("rows") >= exact_below), "_busy_date")
-    estimate = on_dates(busy, "_busy_date").groupBy("sales_date").agg(
-        F.approx_count_distinct("sls_cust_id", rsd).alias("estimate")
-    )
-    small = dates(rows.where(c("rows") < exact_below), "_small_date").unionByName(
-        dates(estimate.where(c("estimate") < exact_below), "_small_date")
-    )
-    exact = (
-        on_dates(small, "_small_date")
-        .groupBy("sales_date")
-        .agg(F.count_distinct("sls_cust_id").alias("exact"))
-    )
-    counted = exact.select(c("sales_date"), c("exact").alias("approx_customers")).unionByName(
-        estimate.where(c("estimate") >= exact_below).select(c("sales_date"), c("estimate").alias("approx_customers"))
-    )
-    return counted
+    sketch = F.hll_sketch_agg("sls_cust_id", log_registers)
+    dated = with_order_date(sales).groupBy(c("order_date").alias("sales_date"))
+    return dated.agg(F.hll_sketch_estimate(sketch).alias("approx_customers"))
 
 
 def approx_heavy_hitter_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
@@ -76,13 +42,15 @@ def approx_heavy_hitter_products(sales: DataFrame, share: float = 0.01) -> DataF
     ``freqItems`` finds, in one pass with memory bounded by ``1/support``
     counters per partition, a candidate set that contains every product above
     the support.  The support is set below ``share`` so that no true heavy
-    hitter is missed.  A second pass counts every candidate exactly and all
+    hitter is missed; a ``share`` too small for that is refused.  A second pass counts every candidate exactly and all
     other lines as one group, so the grand total comes from the same pass;
     its result has at most ``1/support + 1`` rows, and the cut at ``share``
     of the total runs over that bounded result.
     """
     empty = sales.sparkSession.createDataFrame([], "prd_key string, approx_lines bigint")
-    support = max(share * 0.5, 1e-4)
+    support = share * 0.5
+    if support < LEAST_SUPPORT:
+        raise ValueError(f"share must be at least {2 * LEAST_SUPPORT}")
     found = sales.stat.freqItems(["sls_prd_key"], support).first()[0]
     candidates = [k for k in found if k is not None]
     if not candidates:
@@ -151,8 +119,3 @@ def sampled_monthly_revenue(sales: DataFrame, fraction: float = 0.1, seed: int =
         (c("sampled_revenue") / f).alias("estimated_revenue"),
         F.sqrt(c("sampled_square_sum") * ((1 - f) / (f * f))).alias("revenue_standard_error"),
     )
-
-
-def expected_heavy_hitter_bound(share: float) -> int:
-    """Most candidates the heavy-hitter pass can count exactly (``1/support``)."""
-    return math.ceil(1 / max(share * 0.5, 1e-4))

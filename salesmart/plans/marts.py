@@ -580,19 +580,8 @@ def product_performance(
 # ---------------------------------------------------------------------------
 
 
-def most_common(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
-    """Most frequent non-NULL ``value`` per ``keys``, ties to the lowest value.
-
-    Counted per (keys, value) with a partial aggregate and picked with
-    ``min(struct)``, so it needs no per-group hash map of values.
-    """
-    counts = df.where(c(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    best = best_per_group(counts, keys, [order_key("_n", descending=True), order_key(value)], [value])
-    return best.withColumnRenamed(value, alias)
-
-
 def most_common_each(df: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame:
-    """The :func:`most_common` value of each column in ``values`` per ``keys``.
+    """The most frequent non-NULL value of each column in ``values`` per ``keys``.
 
     One scan serves every column: grouping sets count rows per (keys, value)
     for each column at once, and a second aggregate picks each column's most

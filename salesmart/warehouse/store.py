@@ -7,7 +7,8 @@ storage)::
     <root>/bronze/_quarantine/<t>  rows a load set aside
     <root>/silver/<table>          transformed tables
     <root>/analytics/<table>       rebuilt mart tables
-    <root>/analytics/<view>/v00001 snapshots of a published view
+    <root>/analytics/<view>/v00001-<attempt>  snapshots of a published view
+    <root>/analytics/_duplicates/<view>/...   repeated keys that blocked a snapshot
     <root>/_log                    append-only log of snapshot events
 
 A view is published by writing a new snapshot folder, checking its key, and
@@ -30,11 +31,12 @@ from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.operators.keys import duplicate_keys
 
-LAYERS = ("bronze", "silver", "analytics")
+LAYERS = ("bronze", "silver", "gold", "analytics")
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -203,21 +205,19 @@ class Warehouse:
             raise LookupError(f"view {view} has never been published")
         return self.spark.read.parquet(path)
 
-    def published_rows(self, view: str) -> int:
-        """Rows the view shows now; 0 when it was never published."""
-        path = self.published_path(view)
-        return 0 if path is None else self.spark.read.parquet(path).count()
-
     # -- publishing -----------------------------------------------------------
 
     def write_snapshot(self, view: str, df: DataFrame, layout: list[str] | None = None, batch_id: str | None = None):
         """Write a new snapshot folder of ``view`` and log it; not yet published."""
         versions = [r.version for r in self.events(view)]
         version = (max(versions) if versions else 0) + 1
-        path = f"{self.path('analytics', view)}/v{version:05d}"
+        # Each attempt has a folder of its own: one that stopped part way is never met again.
+        path = f"{self.path('analytics', view)}/v{version:05d}-{uuid.uuid4().hex[:8]}"
         out = df
         if layout:
-            out = out.repartitionByRange(*layout).sortWithinPartitions(*layout)
+            # The row hash spreads rows with equal layout values over several files.
+            order = [*layout, F.xxhash64(*df.columns)]
+            out = out.repartitionByRange(*order).sortWithinPartitions(*order)
         out.write.mode("errorifexists").parquet(path)
         self._append_log(view, version, "written", path, batch_id)
         return version, path
@@ -233,7 +233,7 @@ class Warehouse:
         """Write, check and (if the key holds) publish a snapshot of ``view``.
 
         Duplicate non-NULL key values block publishing; the previous snapshot
-        then stays published and the duplicates are returned.
+        then stays published; the duplicates are written beside it and returned.
         """
         previous = self.published_path(view)
         version, path = self.write_snapshot(view, df, layout, batch_id)
@@ -245,12 +245,20 @@ class Warehouse:
             ok = duplicates.limit(1).count() == 0
         if ok:
             self._append_log(view, version, "published", path, batch_id)
-            self._point_view(view, path)
+            self.point_view(view, path)
         else:
+            blocked = f"{self.path('analytics', '_duplicates')}/{path.removeprefix(self.path('analytics', ''))}"
+            duplicates.write.parquet(blocked)
+            duplicates = self.spark.read.parquet(blocked)
             self._append_log(view, version, "rejected", path, batch_id)
         return Publication(view, version, path, ok, duplicates, previous)
 
-    def _point_view(self, view: str, path: str) -> None:
+    def log_merge(self, table: str, path: str, batch_id: str) -> None:
+        """Record that a batch's merged table is complete."""
+        self._append_log(table, 0, "merged", path, batch_id)
+
+    def point_view(self, view: str, path: str) -> None:
+        """Make the catalog view show a snapshot; doing so again changes nothing."""
         if not self.register:
             return
         self.create_layers()

@@ -156,8 +156,8 @@ def test_resumed_refresh_matches_uninterrupted_and_merges_once(spark, scratch):
     with pytest.raises(R.RefreshStopped):
         R.refresh_all(b, tables, "batch", AS_OF, stop_after=2)
     # While stopped, every view shows a whole snapshot: the first two new, the rest old.
-    assert b.published_path("daily_sales").endswith("v00002")
-    assert b.published_path("monthly_kpi").endswith("v00001")
+    assert "/v00002-" in b.published_path("daily_sales")
+    assert "/v00001-" in b.published_path("monthly_kpi")
     R.refresh_all(b, tables, "batch", AS_OF)
     for view in R.VIEWS:
         assert as_set(a.read_view(view)) == as_set(b.read_view(view))
