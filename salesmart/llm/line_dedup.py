@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.spans import let
 from salesmart.llm.tables import join_statistics, stored, whole_text
 
 SLOTS = 4
@@ -89,7 +90,11 @@ def _lines(text: Column) -> Column:
 def _line_key(line: Column, least: int) -> Column:
     """The 128-bit key of a line: blanks at its ends and the case of A to Z do not count.  Null for short lines."""
     plain = F.translate(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), UPPER, LOWER)
-    return F.when(F.length(plain) >= least, F.struct(F.xxhash64(plain).alias("key_1"), F.xxhash64(F.lit(1), plain).alias("key_2")))
+
+    def key(plain: Column) -> Column:
+        return F.when(F.length(plain) >= least, F.struct(F.xxhash64(plain).alias("key_1"), F.xxhash64(F.lit(1), plain).alias("key_2")))
+
+    return let(plain, key)
 
 
 def _without_lines(text: Column, places: Column) -> Column:
