@@ -3,6 +3,7 @@
 import math
 from itertools import combinations
 
+import pytest
 from conftest import data_dir
 from helpers import frames, sale
 from pyspark.sql import functions as F
@@ -125,3 +126,8 @@ def test_frequent_pairs_split_large_baskets_into_blocks(spark):
         assert got == expected
     got = {(r.product_a, r.product_b): r.orders_together for r in B.pair_counts(items, 2, 4).collect()}
     assert got == {k: v for k, v in expected.items() if v >= 2}
+
+
+def test_heavy_hitters_refuse_a_share_they_cannot_serve(spark):
+    with pytest.raises(ValueError):
+        A.approx_heavy_hitter_products(frames(spark)["sales"], 0.0001)

@@ -227,3 +227,16 @@ def test_clustered_write_spreads_a_hot_date_and_keeps_copies(spark, scratch):
         F.min("sales_date").alias("lo"), F.max("sales_date").alias("hi")).collect()
     spans = sorted((r.lo, r.hi) for r in per_file)
     assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_rerun_after_a_stop_in_the_middle_of_a_write(spark, scratch):
+    """Leftovers of an unfinished snapshot and an unfinished merge are never used."""
+    t = frames(spark, sales=[sale("O1", "P", 1)], products=[product(1, "P")], customers=[customer(1)])
+    update = frames(spark, sales=[sale("O2", "P", 1, 20240301)])["sales"]
+    tables = SalesTables.of(spark, **t, sales_update=update)
+    wh = Warehouse(spark, scratch, register=False)
+    part = t["sales"].limit(0)
+    part.write.parquet(wh.path("analytics", "daily_sales") + "/v00001")
+    part.write.parquet(wh.path("silver", "crm_sales_details_merged/b"))
+    R.refresh_all(wh, tables, "b", AS_OF, views=["daily_sales"])
+    assert wh.read_view("daily_sales").count() == 2
