@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import dates as D
@@ -40,3 +40,14 @@ def with_dates(sales: DataFrame, strict: bool = True) -> DataFrame:
 def with_order_date(sales: DataFrame, strict: bool = True) -> DataFrame:
     """Add only ``order_date`` (the cheap form used by most reports)."""
     return sales.withColumn("order_date", D.yyyymmdd_to_date("sls_order_dt", strict))
+
+
+def wrong_date(*columns: str) -> Column:
+    """The first value among ``yyyymmdd`` columns that names no real date; NULL if all do or are NULL."""
+    return F.coalesce(*[F.when(F.col(x).isNotNull() & ~D.is_valid_yyyymmdd(x), F.col(x)) for x in columns])
+
+
+def unless_wrong(value: Column, wrong: Column) -> Column:
+    """``value``; the job fails where ``wrong`` holds a date found by :func:`wrong_date`."""
+    message = F.concat(F.lit("invalid yyyymmdd date: "), wrong.cast("string"))
+    return F.when(wrong.isNotNull(), F.raise_error(message)).otherwise(value)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import dates as D
 from salesmart.functions import labels as L
 from salesmart.functions.numeric import exact_ratio
-from salesmart.operators.dates import with_order_date
+from salesmart.operators.dates import unless_wrong, with_order_date, wrong_date
 from salesmart.operators.ranking import order_key
 from salesmart.operators.weights import collapse
 
@@ -54,12 +54,18 @@ def customer_spend_tiers(customers: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def customer_rfm(sales: DataFrame, as_of=None) -> DataFrame:
-    """Recency, frequency and monetary value per buying customer at ``as_of``."""
+    """Recency, frequency and monetary value per buying customer at ``as_of``.
+
+    An order date that is not a real date fails the job, also on a line
+    without a customer.
+    """
+    wrong = wrong_date("sls_order_dt")
     per = (
-        with_order_date(sales)
-        .where(c("sls_cust_id").isNotNull())
-        .groupBy(c("sls_cust_id").alias("cst_id"))
+        with_order_date(sales, strict=False)
+        .where(c("sls_cust_id").isNotNull() | wrong.isNotNull())
+        .groupBy("sls_cust_id")
         .agg(
+            F.max(wrong).alias("wrong"),
             F.max("order_date").alias("last_order_date"),
             F.count_distinct("sls_ord_num").alias("frequency"),
             F.sum("sls_sales").alias("monetary"),
@@ -67,7 +73,7 @@ def customer_rfm(sales: DataFrame, as_of=None) -> DataFrame:
         )
     )
     return per.select(
-        "cst_id",
+        unless_wrong(c("sls_cust_id"), c("wrong")).alias("cst_id"),
         "last_order_date",
         F.datediff(D.as_of_column(as_of), c("last_order_date")).alias("recency_days"),
         "frequency",

@@ -392,44 +392,45 @@ def top_customer_per_product(sales: DataFrame, customers: DataFrame) -> DataFram
 # ---------------------------------------------------------------------------
 
 
-def _sales_with_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales left-joined to distinct product lines; ``w`` counts product rows."""
+def _customer_purchases(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sums, last order date, favorite line and list of lines per buying customer.
+
+    Lines are summed per (customer, product) before the product lines are
+    joined, and per (customer, line) after, so neither the join nor the last
+    step meets a hot account's raw lines.  The favorite is the line of most
+    sales lines, ties to the lowest name; customers without any known line
+    have neither favorite nor list.
+    """
+    bought = sales.groupBy("sls_cust_id", "sls_prd_key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("sls_quantity").alias("qty"),
+        F.sum("sls_sales").alias("spent"),
+        F.count("sls_sales").alias("spent_n"),
+        F.max("sls_order_dt").alias("last"),
+    )
     lines = _product_lines(products)
-    return sales.join(lines, sales["sls_prd_key"] == lines["prd_key"], "left").withColumn(
-        "w", F.coalesce(c("m"), F.lit(1))
+    w = F.coalesce(c("m"), F.lit(1))
+    by_line = (
+        bought.join(lines, bought["sls_prd_key"] == lines["prd_key"], "left")
+        .groupBy("sls_cust_id", "prd_line")
+        .agg(
+            F.sum(c("n") * w).alias("n"),
+            F.sum(F.when(c("sls_prd_key").isNotNull(), c("n") * w).otherwise(0)).alias("items"),
+            F.sum(c("qty") * w).alias("qty"),
+            F.sum(c("spent") * w).alias("spent"),
+            F.sum(c("spent_n") * w).alias("spent_n"),
+            F.max("last").alias("last"),
+        )
     )
-
-
-def _line_counts(sales_lines: DataFrame, customer: str) -> DataFrame:
-    return (
-        sales_lines.where(c("prd_line").isNotNull() & c(customer).isNotNull())
-        .groupBy(customer, "prd_line")
-        .agg(F.sum("w").alias("line_rows"))
-    )
-
-
-def favorite_line(sales_lines: DataFrame, customer: str = "sls_cust_id") -> DataFrame:
-    """Most frequent non-NULL product line per customer, ties to the lowest."""
-    return best_per_group(
-        _line_counts(sales_lines, customer),
-        [customer],
-        [order_key("line_rows", descending=True), order_key("prd_line")],
-        ["prd_line"],
-    ).withColumnRenamed("prd_line", "favorite_category")
-
-
-def line_preferences(sales_lines: DataFrame, customer: str = "sls_cust_id") -> DataFrame:
-    """Favorite line and the sorted list of distinct lines, per customer.
-
-    Both come from one table of (customer, line) counts, which holds a few
-    rows per customer however many lines the customer bought.
-    """
-    counts = _line_counts(sales_lines, customer)
-    keys = [*order_key("line_rows", descending=True), *order_key("prd_line")]
-    best = F.min(F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], c("prd_line").alias("prd_line")))
-    return counts.groupBy(customer).agg(
-        best.getField("prd_line").alias("favorite_category"),
-        F.array_join(F.array_sort(F.collect_list("prd_line")), ", ").alias("all_categories"),
+    favorite = F.min(F.when(c("prd_line").isNotNull(), F.struct((-c("n")).alias("n"), c("prd_line").alias("line"))))
+    return by_line.groupBy("sls_cust_id").agg(
+        F.sum("items").alias("items"),
+        F.sum("qty").alias("qty_sum"),
+        F.sum("spent").alias("sales_sum"),
+        F.sum("spent_n").alias("sales_n"),
+        F.max("last").alias("last_order_date"),
+        favorite["line"].alias("favorite_category"),
+        F.when(F.count("prd_line") > 0, F.array_join(F.array_sort(F.collect_list("prd_line")), ", ")).alias("all_categories"),
     )
 
 
@@ -451,17 +452,9 @@ def customer_dashboard(
     people = collapse(
         _customers_with_demographics(customers, demographics).select(*CUSTOMER_GROUP), CUSTOMER_GROUP
     )
-    sl = _sales_with_lines(sales.where(c("sls_cust_id").isNotNull()), products)
-    w = c("w")
-    per_customer = sl.groupBy("sls_cust_id").agg(
-        F.count_distinct("sls_ord_num").alias("orders"),
-        F.sum(F.when(c("sls_prd_key").isNotNull(), w).otherwise(0)).alias("items"),
-        F.sum(c("sls_quantity") * w).alias("qty_sum"),
-        F.sum(c("sls_sales") * w).alias("sales_sum"),
-        F.sum(F.when(c("sls_sales").isNotNull(), w)).alias("sales_n"),
-        F.max("sls_order_dt").alias("last_order_date"),
-    )
-    per_customer = per_customer.join(line_preferences(sl), "sls_cust_id", "left")
+    known = sales.where(c("sls_cust_id").isNotNull())
+    orders = known.groupBy("sls_cust_id").agg(F.count_distinct("sls_ord_num").alias("orders"))
+    per_customer = _customer_purchases(known, products).join(orders, "sls_cust_id")
     joined = people.join(per_customer, people["cst_id"] == per_customer["sls_cust_id"], "left")
     spent = weighted("sales_sum")
     age = D.age_years("bdate", as_of_c)
@@ -484,7 +477,7 @@ def customer_dashboard(
         L.spend_tier_strict(spent).alias("customer_segment"),
         "favorite_category",
         "all_categories",
-    ).orderBy(c("total_spent").desc_nulls_first())
+    ).orderBy(c("total_spent").desc_nulls_first(), "cst_id", "cst_key")
 
 
 # ---------------------------------------------------------------------------
@@ -580,24 +573,32 @@ def product_performance(
 # ---------------------------------------------------------------------------
 
 
-def most_common_each(df: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame:
+def most_common_each(
+    df: DataFrame, keys: list[str], values: dict[str, str], rows: str | None = None, totals: tuple[str, ...] = ()
+) -> DataFrame:
     """The most frequent non-NULL value of each column in ``values`` per ``keys``.
 
     One scan serves every column: grouping sets count rows per (keys, value)
     for each column at once, and a second aggregate picks each column's most
     frequent non-NULL value (ties to the lowest) with ``min(struct)``.
-    ``values`` maps each column to the name of its result.
+    ``values`` maps each column to the name of its result.  ``rows`` names the
+    column that says how many rows each row stands for, and ``totals`` names
+    columns to sum per ``keys`` in the same pass.
     """
     sets = [[*keys, v] for v in values]
     counts = df.groupingSets(sets, *keys, *values).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.grouping(v).alias(f"_rolled_{v}") for v in values]
+        (F.sum(rows) if rows else F.count(F.lit(1))).alias("_n"),
+        *[F.grouping(v).alias(f"_rolled_{v}") for v in values],
+        *[F.sum(t).alias(f"_sum_{t}") for t in totals],
     )
     picks = []
     for v, alias in values.items():
         mine = (c(f"_rolled_{v}") == 0) & c(v).isNotNull()
         best = F.min(F.when(mine, F.struct((-c("_n")).alias("n"), c(v).alias("v"))))
         picks.append(best["v"].alias(alias))
-    return counts.groupBy(*keys).agg(*picks)
+    # Each grouping set holds every row once, so the first one gives the totals.
+    first = c(f"_rolled_{next(iter(values))}") == 0
+    return counts.groupBy(*keys).agg(*picks, *[F.sum(F.when(first, c(f"_sum_{t}"))).alias(t) for t in totals])
 
 
 def _join_on_grain(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -615,8 +616,8 @@ def sales_time_analysis(
 ) -> DataFrame:
     """Seasonality: sales per year, month, weekday, line and subcategory.
 
-    Dated sales are inner-joined to products and left-joined to customers;
-    the taxonomy is joined after aggregation.  ``fast_shipped_orders`` and
+    Dated sales are inner-joined to product lines and summed per customer
+    before the customers' profiles are joined; the taxonomy is joined last.  ``fast_shipped_orders`` and
     ``slow_shipped_orders`` count lines shipped within 2 days (negative lags
     included) and after more than 5.  ``prev_year_month_revenue`` is the
     previous row within (line, month) ordered by year, weekday and taxonomy
@@ -625,32 +626,44 @@ def sales_time_analysis(
     year-over-year comparison is :func:`salesmart.plans.products.calendar_yoy_by_line`.
     """
     dated = with_dates(sales)
-    prods = products.select("prd_key", "prd_line")
-    people = customers.select("cst_id", "cst_gndr", "cst_marital_status")
-    joined = dated.join(prods, dated["sls_prd_key"] == prods["prd_key"], "inner").join(
-        people, dated["sls_cust_id"] == people["cst_id"], "left"
-    )
+    lines = _product_lines(products)
+    sold = dated.join(lines, dated["sls_prd_key"] == lines["prd_key"], "inner")
     grain = ["order_year", "order_month", "order_quarter", "order_day_of_week", "prd_line"]
-    agg = joined.groupBy(*grain).agg(
-        F.count_distinct("sls_ord_num").alias("total_orders"),
-        F.count_distinct("sls_cust_id").alias("unique_customers"),
-        F.sum("sls_quantity").alias("qty_sum"),
-        F.sum("sls_sales").alias("sales_sum"),
-        F.sum("sls_price").alias("price_sum"),
-        F.count("sls_price").alias("price_n"),
-        F.sum("days_to_ship").alias("ship_sum"),
-        F.count("days_to_ship").alias("ship_n"),
-        F.sum("days_until_due").alias("due_sum"),
-        F.count("days_until_due").alias("due_n"),
-        F.count_if(c("days_to_ship") <= 2).alias("fast_n"),
-        F.count_if(c("days_to_ship") > 5).alias("slow_n"),
-    )
-    agg = _join_on_grain(
-        agg,
-        most_common_each(joined, grain, {"cst_gndr": "most_common_gender",
-                                         "cst_marital_status": "most_common_marital_status"}),
-        grain,
-    )
+    m = c("m")
+
+    def lines_where(condition: Column) -> Column:
+        return F.when(condition, m).otherwise(0)
+
+    measures = {
+        "line_n": m,
+        "qty_sum": c("sls_quantity") * m,
+        "sales_sum": c("sls_sales") * m,
+        "price_sum": c("sls_price") * m,
+        "price_n": lines_where(c("sls_price").isNotNull()),
+        "ship_sum": c("days_to_ship") * m,
+        "ship_n": lines_where(c("days_to_ship").isNotNull()),
+        "due_sum": c("days_until_due") * m,
+        "due_n": lines_where(c("days_until_due").isNotNull()),
+        "fast_n": lines_where(c("days_to_ship") <= 2),
+        "slow_n": lines_where(c("days_to_ship") > 5),
+    }
+    bought = sold.groupBy(*grain, "sls_cust_id").agg(*[F.sum(v).alias(name) for name, v in measures.items()])
+
+    # A customer id has a row per distinct profile; only its first counts as the buyer.
+    profile = ["cst_id", "cst_gndr", "cst_marital_status"]
+    people = collapse(customers.where(c("cst_id").isNotNull()).select(*profile), profile, "k")
+    people = people.withColumn("profile_no", F.row_number().over(Window.partitionBy("cst_id").orderBy(*profile[1:])))
+    is_buyer = c("sls_cust_id").isNotNull() & (F.coalesce(c("profile_no"), F.lit(1)) == 1)
+    buyers = bought.join(people, bought["sls_cust_id"] == people["cst_id"], "left").select(
+        *grain,
+        *profile[1:],
+        is_buyer.cast("long").alias("unique_customers"),
+        *[(c(name) * F.coalesce(c("k"), F.lit(1))).alias(name) for name in measures],
+    )
+    modes = {"cst_gndr": "most_common_gender", "cst_marital_status": "most_common_marital_status"}
+    agg = most_common_each(buyers, grain, modes, "line_n", ("unique_customers", *list(measures)[1:]))
+    orders = sold.groupBy(*grain).agg(F.count_distinct("sls_ord_num").alias("total_orders"))
+    agg = _join_on_grain(agg, orders, grain)
     taxonomy = collapse(categories.select("cat", "subcat"), ["cat", "subcat"])
     rows = agg.join(taxonomy, agg["prd_line"] == taxonomy["cat"], "left")
     revenue = weighted("sales_sum")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import dates as D
 from salesmart.functions import labels as L
 from salesmart.functions.numeric import exact_ratio
-from salesmart.operators.dates import with_dates, with_order_date
+from salesmart.operators.dates import unless_wrong, with_dates, with_order_date, wrong_date
 from salesmart.operators.weights import collapse
 
 c = F.col
@@ -54,21 +54,30 @@ def product_cost_history(products: DataFrame) -> DataFrame:
 
 
 def late_shipments_by_product(sales: DataFrame) -> DataFrame:
-    """Per product key: lines, lines with ship and due dates, and late ones."""
-    dated = with_dates(sales)
+    """Per product key: lines, lines with ship and due dates, and late ones.
+
+    An order, ship or due date that is not a real date fails the job, also on
+    a line without a product.
+    """
+    wrong = wrong_date("sls_order_dt", "sls_ship_dt", "sls_due_dt")
     shipped = c("ship_date").isNotNull() & c("due_date").isNotNull()
     per = (
-        dated.where(c("sls_prd_key").isNotNull())
-        .groupBy(c("sls_prd_key").alias("prd_key"))
+        with_dates(sales, strict=False)
+        .where(c("sls_prd_key").isNotNull() | wrong.isNotNull())
+        .groupBy("sls_prd_key")
         .agg(
+            F.max(wrong).alias("wrong"),
             F.count(F.lit(1)).alias("lines"),
             F.count_if(shipped).alias("shipped_lines"),
             F.count_if(shipped & (c("ship_date") > c("due_date"))).alias("late_lines"),
         )
     )
-    return per.withColumn(
-        "late_share",
-        F.when(c("shipped_lines") > 0, c("late_lines") / c("shipped_lines")),
+    return per.select(
+        unless_wrong(c("sls_prd_key"), c("wrong")).alias("prd_key"),
+        "lines",
+        "shipped_lines",
+        "late_lines",
+        F.when(c("shipped_lines") > 0, c("late_lines") / c("shipped_lines")).alias("late_share"),
     )
 
 

@@ -65,7 +65,14 @@ def _sales_scans(df) -> int:
     return sum(1 for line in plan_of(df).splitlines() if "FileScan" in line and "crm_sales_details.parquet" in line)
 
 
-def test_seasonality_mart_scans_sales_twice(spark):
-    t = SalesTables(spark, data_dir("sf0.001"))
-    df = M.sales_time_analysis(t.sales, t.products, t.categories, t.customers)
-    assert _sales_scans(df) == 2  # measures, and both buyer-profile modes in one pass
+@pytest.mark.parametrize("name, customer_key", [("sales_time_analysis", "sls_cust_id"), ("customer_dashboard", "sls_prd_key")])
+def test_sales_are_summed_before_the_large_join(spark, name, customer_key):
+    df = BUILDERS[name](SalesTables(spark, data_dir("sf0.001")))
+    assert _sales_scans(df) == 2  # sums with preferences, and distinct orders
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join LeftOuter" in line and f"({customer_key}#" in line)
+    # Parents print above children: an aggregate lies between the join and the scan of sales.
+    below = lines[join + 1 :]
+    aggregate = next(i for i, line in enumerate(below) if "Aggregate" in line and customer_key in line)
+    scan = next(i for i, line in enumerate(below) if "Relation" in line and "sls_ord_num" in line)
+    assert aggregate < scan

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from helpers import customer, frames, product, sale
 
 from salesmart.plans import customers as C
@@ -84,3 +85,13 @@ def test_duplicate_report_counts_distinct_rows(spark):
                                          "erp_loc_a101": t["locations"]}).collect()
     assert [(r.table_name, r.key_column, r.key_value, r.row_count, r.distinct_rows) for r in rows] == [
         ("crm_cust_info", "cst_id", "1", 3, 2)]
+
+
+@pytest.mark.parametrize("buyer, key", [(1, "P1"), (None, None)])
+def test_an_order_date_that_is_no_date_fails_the_report(spark, buyer, key):
+    good = sale("O1", "P1", 1, 20240110)
+    bad = sale("O2", key, buyer, 20240230, ship_dt=20240301, due_dt=20240310)
+    lines = frames(spark, sales=[good, bad])["sales"]
+    for report in (P.late_shipments_by_product(lines), C.customer_rfm(lines, "2025-01-01")):
+        with pytest.raises(Exception, match="20240230"):
+            report.collect()
