@@ -12,6 +12,7 @@ The reference date of age and lifecycle reports is :data:`AS_OF`.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,9 @@ from salesmart.plans import models as ML
 from salesmart.plans import products as P
 from salesmart.plans import quality as Q
 from salesmart.plans import timeline as TL
-from salesmart.sources.extracts import SalesTables, read_extract
+from salesmart.sources.extracts import SalesTables, extract_path, read_extract
 from salesmart.sources.loads import load_all, load_raw
+from salesmart.streaming import sales_streams as ST
 from salesmart.warehouse import refresh as R
 from salesmart.warehouse.layout import read_clustered, write_clustered
 from salesmart.warehouse.store import Warehouse
@@ -513,3 +515,49 @@ def late_shipment_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out predictions of whether a line ships after its due date."""
     t = _tables(spark, folder)
     return ML.late_shipment_model(t.sales, t.products, t.customers)
+
+
+# ---------------------------------------------------------------------------
+# Streams
+# ---------------------------------------------------------------------------
+
+
+def _arrivals(folder: str, name: str) -> str:
+    """A pattern for the table's path: a stream takes a single file only as the match of a pattern."""
+    return extract_path(folder, f"{{{name}}}")
+
+
+def _stream_job(spark: SparkSession, layer: str, name: str, run: Callable[[str], DataFrame]) -> DataFrame:
+    """Run a stream over what has arrived and write its result as a table."""
+    warehouse = Warehouse.fresh(spark, f"stream-{name}")
+    return warehouse.replace_table(layer, name, run(warehouse.path("_streams", name)))
+
+
+def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales kept up to date from a stream of sales lines."""
+    source = _arrivals(folder, S.SALES)
+    return _stream_job(spark, "analytics", "daily_sales", lambda root: ST.stream_daily_sales(spark, source, root))
+
+
+def stream_monthly_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly KPIs kept up to date from a stream of sales lines."""
+    source = _arrivals(folder, S.SALES)
+    return _stream_job(spark, "analytics", "monthly_kpi", lambda root: ST.stream_monthly_kpi(spark, source, root))
+
+
+def stream_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, orders and spend per customer kept up to date from a stream of sales lines."""
+    source = _arrivals(folder, S.SALES)
+    return _stream_job(spark, "analytics", "customer_spend", lambda root: ST.stream_customer_spend(spark, source, root))
+
+
+def stream_sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the later sales extract that are set aside as they arrive."""
+    source = _arrivals(folder, S.SALES_UPDATE)
+    return ST.stream_sales_quarantine(spark, source, Warehouse.fresh(spark, "stream-quarantine").root)
+
+
+def stream_upsert_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales table with the later extract merged in as it arrives."""
+    base, source = read_extract(spark, folder, S.SALES), _arrivals(folder, S.SALES_UPDATE)
+    return _stream_job(spark, "silver", S.SALES, lambda root: ST.stream_upsert_sales(spark, base, source, root))

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import schemas as S
+from salesmart.warehouse.store import Warehouse
 
 # Options for reading the CSV form of an extract: a header that must match
 # the declared columns, failure on malformed rows, and the extracts' date and
@@ -87,6 +88,12 @@ class SalesTables:
             named[name] = conform(df, name)
         return cls(spark=spark, folder=None, frames=named)
 
+    @classmethod
+    def loaded(cls, warehouse: Warehouse) -> "SalesTables":
+        """The tables of a warehouse's raw layer, as the loads left them."""
+        tables = {name: conform(warehouse.read_table("bronze", name), name) for name in S.RAW_TABLES}
+        return cls(spark=warehouse.spark, frames=tables)
+
     def get(self, name: str) -> DataFrame:
         if name not in self.frames:
             if self.folder is None:

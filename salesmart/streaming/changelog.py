@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from salesmart.operators.ranking import best_per_group, order_key
+from salesmart.warehouse.store import holds_no_data
 
 BATCH = "batch"
 
@@ -41,7 +42,9 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     """All rows written by :func:`changelog_writer`, with their ``batch`` column."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not holds_no_data(error):
+            raise
         with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.IntegerType())])
         return spark.createDataFrame([], with_batch)
 

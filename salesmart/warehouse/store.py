@@ -71,13 +71,20 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/salesmart/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def holds_no_data(error: AnalysisException) -> bool:
+    """Whether reading failed because the path is missing or an empty folder."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable Parquet dataset exists at ``path``."""
+    """Whether a Parquet dataset exists at ``path``; other read errors are raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if holds_no_data(error):
+            return False
+        raise
 
 
 class LogEvent(NamedTuple):
@@ -112,9 +119,14 @@ class Warehouse:
         self._events: list | None = None
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str, register: bool = False) -> "Warehouse":
-        """A warehouse in a new folder under the session's shared work root."""
-        return cls(spark, fresh_folder(spark, label), register=register)
+    def fresh(cls, spark: SparkSession, label: str) -> "Warehouse":
+        """A warehouse in a new folder under the session's shared work root.
+
+        Its namespaces are named after the folder, so runs side by side do
+        not replace each other's tables.
+        """
+        root = fresh_folder(spark, label)
+        return cls(spark, root, namespace_prefix=root.rsplit("/", 1)[1].replace("-", "_") + "_")
 
     # -- layout -------------------------------------------------------------
 
@@ -133,11 +145,11 @@ class Warehouse:
 
     def create_layers(self) -> list[str]:
         """Create the layer namespaces; running it again changes nothing."""
-        names = [self.namespace(layer) for layer in LAYERS]
+        names = {layer: self.namespace(layer) for layer in LAYERS}
         if self.register:
-            for name in names:
-                self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}`")
-        return names
+            for layer, name in names.items():
+                self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}` LOCATION '{self.root}/{layer}'")
+        return list(names.values())
 
     # -- tables ---------------------------------------------------------------
 

@@ -12,7 +12,7 @@ from salesmart.operators import validation
 from salesmart.operators.merge import upsert, upsert_extract
 from salesmart.plans import marts as M
 from salesmart.sources.extracts import SalesTables, SchemaMismatch, conform, read_extract_uri
-from salesmart.sources.loads import load_raw
+from salesmart.sources.loads import load_all, load_raw
 from salesmart.warehouse import refresh as R
 from salesmart.warehouse.layout import read_clustered, write_clustered
 from salesmart.warehouse.store import Warehouse
@@ -240,3 +240,23 @@ def test_rerun_after_a_stop_in_the_middle_of_a_write(spark, scratch):
     part.write.parquet(wh.path("silver", "crm_sales_details_merged/b"))
     R.refresh_all(wh, tables, "b", AS_OF, views=["daily_sales"])
     assert wh.read_view("daily_sales").count() == 2
+
+
+def test_marts_built_from_loaded_tables_are_read_by_name(spark):
+    t = frames(spark, sales=[sale("O1", "A", 1, 20240110, price=10), sale("O2", "A", 2, 20240110, price=5)])
+    wh = Warehouse.fresh(spark, "by-name")
+    empty = {name: spark.createDataFrame([], S.SCHEMAS[name]) for name in S.RAW_TABLES}
+    load_all(wh, empty | {S.SALES: t["sales"]})
+    R.publish_view(wh, "daily_sales", SalesTables.loaded(wh), AS_OF)
+    row = spark.table(f"{wh.namespace('analytics')}.daily_sales").first()
+    assert (row.sales_date, row.total_revenue) == (dt.date(2024, 1, 10), 15)
+    assert spark.table(f"{wh.namespace('bronze')}.{S.SALES}").count() == 2
+
+
+def test_a_damaged_log_is_an_error_not_an_empty_log(spark, scratch):
+    # A file that is no Parquet, made up for this test.
+    os.makedirs(os.path.join(scratch, "_log"))
+    with open(os.path.join(scratch, "_log", "part-0.parquet"), "w") as f:
+        f.write("damaged")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        Warehouse(spark, scratch, register=False).log()
