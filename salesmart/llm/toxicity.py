@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import hashed_sample, whole_text
+from salesmart.llm.tables import hashed_sample, stored, whole_text
 
 FEATURE_BITS = 22
 WORD = re.compile(r"\w+")
@@ -63,18 +63,16 @@ class _Features(dict):
         return {f for word in set(WORD.findall(text.lower())) for f in self[word]}
 
 
-def _choose_features(positive: list, unlabelled: list, most: int, least_z: float = 5.0, least_lift: float = 2.0) -> np.ndarray:
+def _choose_features(examples: DataFrame, most: int, least_z: float = 5.0, least_lift: float = 2.0) -> list[int]:
     """Features clearly more common in toxic than in unlabelled texts, the clearest first."""
-
-    def share(texts):
-        return np.bincount(np.concatenate([np.zeros(0, np.int32), *texts]), minlength=1 << FEATURE_BITS) / max(1, len(texts))
-
-    p, u = share(positive), share(unlabelled)
-    both = (p * len(positive) + u * len(unlabelled)) / (len(positive) + len(unlabelled))
-    spread = np.sqrt(both * (1 - both) * (1 / len(positive) + 1 / len(unlabelled))) + 1e-9
-    z = np.where(p >= least_lift * u, (p - u) / spread, 0)
-    best = np.argsort(-z, kind="stable")[:most]
-    return best[z[best] >= least_z]
+    sizes = {r["is_toxic"]: r["count"] for r in examples.groupBy("is_toxic").count().collect()}
+    toxic, others = F.lit(float(sizes[True])), F.lit(float(sizes[False]))
+    counts = examples.select("is_toxic", F.explode("features").alias("feature")).groupBy("feature")
+    counts = counts.agg(F.count_if("is_toxic").alias("p"), F.count_if(~F.col("is_toxic")).alias("u"))
+    p, u, both = F.col("p") / toxic, F.col("u") / others, (F.col("p") + F.col("u")) / (toxic + others)
+    z = (p - u) / (F.sqrt(both * (1 - both) * (1 / toxic + 1 / others)) + 1e-9)
+    clear = counts.filter(p >= least_lift * u).select("feature", z.alias("z")).filter(F.col("z") >= least_z)
+    return [r["feature"] for r in clear.orderBy(F.desc("z"), "feature").limit(most).collect()]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -104,7 +102,7 @@ def fit_weights(positive: np.ndarray, unlabelled: np.ndarray, prior: float, step
     return w
 
 
-def _table(texts: list, features: np.ndarray) -> np.ndarray:
+def _table(texts: pd.Series, features: np.ndarray) -> np.ndarray:
     out = np.zeros((len(texts), len(features)), np.float32)
     order = np.argsort(features)
     for row, found in enumerate(texts):
@@ -141,20 +139,21 @@ def train_toxicity(
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         features = _Features()
         for batch in batches:
-            found = [np.array(sorted(features.of(t)), np.int32).tobytes() for t in batch["text"]]
+            found = [np.array(sorted(features.of(t)), np.int32) for t in batch["text"]]
             yield pd.DataFrame({"is_toxic": batch["is_toxic"], "features": found})
 
     sample = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").select("is_toxic", "text")
-    rows = sample.mapInPandas(describe, "is_toxic boolean, features binary").toPandas()
-    texts = [np.frombuffer(b, np.int32) for b in rows["features"]]
-    positive = [t for t, y in zip(texts, rows["is_toxic"], strict=True) if y]
-    unlabelled = [t for t, y in zip(texts, rows["is_toxic"], strict=True) if not y]
-    if not positive or not unlabelled:
+    examples = stored(sample.mapInPandas(describe, "is_toxic boolean, features array<int>"), "toxicity-examples")
+    if examples.select("is_toxic").distinct().count() < 2:
         return ToxicityModel(bias=-30.0)
-    features = _choose_features(positive, unlabelled, most_features)
+    features = np.array(_choose_features(examples, most_features), np.int32)
     if not len(features):
         return ToxicityModel(bias=float(np.log(prior / (1 - prior))) if prior < 0.5 else -1e-6)
-    weights = fit_weights(_table(positive, features), _table(unlabelled, features), min(float(prior), 0.99))
+    # Only the chosen features of each example travel to the driver.
+    telling = F.array_intersect("features", F.lit(features.tolist())).alias("features")
+    rows = examples.select("is_toxic", telling).toPandas()
+    table, is_toxic = _table(rows["features"], features), rows["is_toxic"].to_numpy(bool)
+    weights = fit_weights(table[is_toxic], table[~is_toxic], min(float(prior), 0.99))
     return ToxicityModel(float(weights[-1]), dict(zip(map(int, features), map(float, weights[:-1]), strict=True)))
 
 
