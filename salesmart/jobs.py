@@ -30,6 +30,7 @@ from salesmart.plans import mix as MX
 from salesmart.plans import models as ML
 from salesmart.plans import products as P
 from salesmart.plans import quality as Q
+from salesmart.plans import silver as SV
 from salesmart.plans import timeline as TL
 from salesmart.sources.extracts import SalesTables, extract_path, read_extract
 from salesmart.sources.loads import load_all, load_raw
@@ -165,6 +166,52 @@ def sales_with_dates(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.replace_table("silver", "crm_sales_details", with_dates(_tables(spark, folder).sales))
 
 
+# ---------------------------------------------------------------------------
+# Cleaned tables
+# ---------------------------------------------------------------------------
+
+
+def _clean_sales(warehouse: Warehouse, t: SalesTables) -> DataFrame:
+    return warehouse.replace_table("silver", "clean_sales", SV.clean_sales(t.sales))
+
+
+def _clean_customers(warehouse: Warehouse, t: SalesTables) -> DataFrame:
+    rows = SV.clean_customers(t.customers, t.demographics, t.customer_locations)
+    return warehouse.replace_table("silver", "clean_customers", rows)
+
+
+def build_clean_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the cleaned sales table: no repeats, real dates, consistent totals."""
+    return _clean_sales(Warehouse.fresh(spark, "clean-sales"), _tables(spark, folder))
+
+
+def build_clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the cleaned customer table: one row per customer."""
+    return _clean_customers(Warehouse.fresh(spark, "clean-customers"), _tables(spark, folder))
+
+
+def publish_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the flat view of cleaned sales lines with product and customer attributes."""
+    t, warehouse = _tables(spark, folder), Warehouse.fresh(spark, "sales-lines")
+    lines = SV.sales_lines(_clean_sales(warehouse, t), _clean_customers(warehouse, t), t.products)
+    warehouse.replace_table("gold", "sales_lines_rows", lines)
+    gold = warehouse.namespace("gold")
+    spark.sql(f"CREATE OR REPLACE VIEW `{gold}`.`sales_lines` AS SELECT * FROM `{gold}`.`sales_lines_rows`")
+    return spark.table(f"`{gold}`.`sales_lines`")
+
+
+def customer_country_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and buyers per customer country."""
+    t = _tables(spark, folder)
+    return SV.country_sales(t.sales, t.customers, t.customer_locations, t.locations)
+
+
+def monthly_profit_at_valid_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly profit per product line at the cost valid on each order date."""
+    t = _tables(spark, folder)
+    return SV.profit_at_valid_cost(t.sales, t.products)
+
+
 # ---------------------------------------------------------------------------
 # Published views
 # ---------------------------------------------------------------------------

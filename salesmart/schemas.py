@@ -18,6 +18,7 @@ PRODUCTS = "crm_prd_info"
 DEMOGRAPHICS = "erp_cust_az12"
 CATEGORIES = "erp_px_cat_g1v2"
 LOCATIONS = "erp_loc_a101"
+CUSTOMER_LOCATIONS = "erp_cust_loc"
 
 RAW_TABLES = [CUSTOMERS, PRODUCTS, SALES, DEMOGRAPHICS, CATEGORIES, LOCATIONS]
 
@@ -68,6 +69,8 @@ CATEGORIES_SCHEMA = _struct(
 
 LOCATIONS_SCHEMA = _struct(("cid", STRING), ("cntry", STRING))
 
+CUSTOMER_LOCATIONS_SCHEMA = _struct(("cid", STRING), ("loc", STRING), ("since", T.DateType()))
+
 SCHEMAS: dict[str, T.StructType] = {
     SALES: SALES_SCHEMA,
     SALES_UPDATE: SALES_SCHEMA,
@@ -76,6 +79,7 @@ SCHEMAS: dict[str, T.StructType] = {
     DEMOGRAPHICS: DEMOGRAPHICS_SCHEMA,
     CATEGORIES: CATEGORIES_SCHEMA,
     LOCATIONS: LOCATIONS_SCHEMA,
+    CUSTOMER_LOCATIONS: CUSTOMER_LOCATIONS_SCHEMA,
 }
 
 SALES_COLUMNS = SALES_SCHEMA.fieldNames()

@@ -137,6 +137,10 @@ class SalesTables:
     def locations(self) -> DataFrame:
         return self.get(S.LOCATIONS)
 
+    @property
+    def customer_locations(self) -> DataFrame:
+        return self.get(S.CUSTOMER_LOCATIONS)
+
 
 _ALIASES = {
     "sales": S.SALES,
@@ -146,6 +150,7 @@ _ALIASES = {
     "demographics": S.DEMOGRAPHICS,
     "categories": S.CATEGORIES,
     "locations": S.LOCATIONS,
+    "customer_locations": S.CUSTOMER_LOCATIONS,
 }
 
 
