@@ -63,37 +63,48 @@ class _Features(dict):
         return {f for word in set(WORD.findall(text.lower())) for f in self[word]}
 
 
-def _choose_features(examples: DataFrame, most: int, least_z: float = 5.0, least_lift: float = 2.0) -> list[int]:
-    """Features clearly more common in toxic than in unlabelled texts, the clearest first."""
+def _choose_features(examples: DataFrame, least_z: float = 5.0, least_lift: float = 2.0) -> list[int]:
+    """All features clearly more common in toxic than in unlabelled texts, in order."""
     sizes = {r["is_toxic"]: r["count"] for r in examples.groupBy("is_toxic").count().collect()}
     toxic, others = F.lit(float(sizes[True])), F.lit(float(sizes[False]))
     counts = examples.select("is_toxic", F.explode("features").alias("feature")).groupBy("feature")
     counts = counts.agg(F.count_if("is_toxic").alias("p"), F.count_if(~F.col("is_toxic")).alias("u"))
     p, u, both = F.col("p") / toxic, F.col("u") / others, (F.col("p") + F.col("u")) / (toxic + others)
     z = (p - u) / (F.sqrt(both * (1 - both) * (1 / toxic + 1 / others)) + 1e-9)
-    clear = counts.filter(p >= least_lift * u).select("feature", z.alias("z")).filter(F.col("z") >= least_z)
-    return [r["feature"] for r in clear.orderBy(F.desc("z"), "feature").limit(most).collect()]
+    return sorted(r["feature"] for r in counts.filter((p >= least_lift * u) & (z >= least_z)).select("feature").collect())
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_weights(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05) -> np.ndarray:
-    """Weights (bias last) that minimise the non-negative risk by Adam steps.
+class _Table:
+    """Texts as rows of 0/1 features and a last column of ones; only the places of the ones are held."""
 
-    ``positive`` and ``unlabelled`` hold one row of 0/1 features per text.
-    """
-    p = np.hstack([positive, np.ones((len(positive), 1), np.float32)])
-    u = np.hstack([unlabelled, np.ones((len(unlabelled), 1), np.float32)])
-    w = np.zeros(p.shape[1], np.float32)
+    def __init__(self, found: list[np.ndarray], features: int):
+        self.shape = len(found), features + 1
+        self.row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        self.column = np.concatenate([np.zeros(0, np.int64), *found]).astype(np.int64)
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """The weights of each text's features, added up."""
+        return np.bincount(self.row, weights[self.column], self.shape[0]) + weights[-1]
+
+    def mean(self, values: np.ndarray) -> np.ndarray:
+        """For each feature, the values of the texts that have it, added up and divided by the number of all texts."""
+        return np.append(np.bincount(self.column, values[self.row], self.shape[1] - 1), values.sum()) / self.shape[0]
+
+
+def fit_weights(p: _Table, u: _Table, prior: float, steps: int = 400, rate: float = 0.05) -> np.ndarray:
+    """Weights (bias last) that minimise the non-negative risk of toxic texts ``p`` and unlabelled ones ``u`` by Adam steps."""
+    w = np.zeros(p.shape[1])
     w[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        sp, su = _sigmoid(p @ w), _sigmoid(u @ w)
+        sp, su = _sigmoid(p.sums(w)), _sigmoid(u.sums(w))
         as_harmless = su.mean() - prior * sp.mean()
-        slope_p = ((sp * (1 - sp)) @ p) / len(p)
-        harmless = ((su * (1 - su)) @ u) / len(u) - prior * slope_p
+        slope_p = p.mean(sp * (1 - sp))
+        harmless = u.mean(su * (1 - su)) - prior * slope_p
         toxic = -prior * slope_p
         # Below zero the classifier has begun to learn single texts by heart: step back.
         slope = toxic + harmless + 1e-4 * w if as_harmless >= 0 else -harmless
@@ -102,58 +113,56 @@ def fit_weights(positive: np.ndarray, unlabelled: np.ndarray, prior: float, step
     return w
 
 
-def _table(texts: pd.Series, features: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(texts), len(features)), np.float32)
-    order = np.argsort(features)
-    for row, found in enumerate(texts):
-        at = np.minimum(np.searchsorted(features, found, sorter=order), len(features) - 1)
-        out[row, order[at][features[order[at]] == found]] = 1
-    return out
-
-
 def held_out(id_col: str = "doc_id") -> Column:
     """Whether a document belongs to the fifth that no model learns from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, most_positive: int = 4000, most_unlabelled: int = 12000, most_features: int = 300
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 4000, most_unlabelled: int = 12000) -> ToxicityModel:
     """Fit the classifier on the documents outside the held-out fifth.
 
     Reads ``doc_id`` and ``text`` of ``docs`` and ``doc_id`` and ``toxic`` of
-    ``labels``.  About ``most_positive`` toxic and ``most_unlabelled`` other
-    documents are used.  The share of toxic texts is taken from all labels.  Without toxic
-    examples every text scores 0.
+    ``labels``.  Equal texts count once, so a much-copied one does not hide
+    what the others have in common.  About ``most_positive`` toxic and
+    ``most_unlabelled`` other texts are used.  The share of toxic texts is
+    taken from all labelled ones.  Without toxic examples every text scores 0.
     """
     learnt = labels.filter(~held_out() & F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     learnt = learnt.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    prior = learnt.agg(F.avg("toxic")).first()[0]
+    if not learnt.agg(F.max("toxic")).first()[0]:
+        return ToxicityModel(bias=-30.0)
+    same = F.xxhash64(whole_text()).alias("same")
+    known = docs.filter(~held_out() & F.col("doc_id").isNotNull()).select("doc_id", same).join(learnt, "doc_id", "left")
+    texts = stored(known.groupBy("same").agg(F.max("toxic").alias("toxic"), F.max(F.struct("toxic", "doc_id"))["doc_id"].alias("doc_id")), "toxicity-texts")
+    prior = texts.agg(F.avg("toxic")).first()[0]
     if not prior:
         return ToxicityModel(bias=-30.0)
-    toxic = hashed_sample(learnt.filter("toxic = 1"), most_positive, "doc_id").select("doc_id", F.lit(True).alias("is_toxic"))
-    others = docs.filter(~held_out() & F.col("doc_id").isNotNull()).select("doc_id")
-    others = hashed_sample(others, most_unlabelled, "doc_id").distinct().select("doc_id", F.lit(False).alias("is_toxic"))
+    toxic = hashed_sample(texts.filter("toxic = 1"), most_positive, "same").select("doc_id", "same", F.lit(True).alias("is_toxic"))
+    others = hashed_sample(texts, most_unlabelled, "same").select("doc_id", "same", F.lit(False).alias("is_toxic"))
     chosen = F.broadcast(toxic.unionByName(others))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         features = _Features()
         for batch in batches:
             found = [np.array(sorted(features.of(t)), np.int32) for t in batch["text"]]
-            yield pd.DataFrame({"is_toxic": batch["is_toxic"], "features": found})
+            yield pd.DataFrame({"is_toxic": batch["is_toxic"], "same": batch["same"], "features": found})
 
-    sample = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").select("is_toxic", "text")
-    examples = stored(sample.mapInPandas(describe, "is_toxic boolean, features array<int>"), "toxicity-examples")
-    if examples.select("is_toxic").distinct().count() < 2:
-        return ToxicityModel(bias=-30.0)
-    features = np.array(_choose_features(examples, most_features), np.int32)
+    sample = docs.select("doc_id", same, whole_text().alias("text")).join(chosen, ["doc_id", "same"]).select("is_toxic", "same", "text")
+    examples = sample.mapInPandas(describe, "is_toxic boolean, same long, features array<int>").dropDuplicates(["is_toxic", "same"])
+    examples = stored(examples, "toxicity-examples")
+    features = np.array(_choose_features(examples), np.int32)
     if not len(features):
         return ToxicityModel(bias=float(np.log(prior / (1 - prior))) if prior < 0.5 else -1e-6)
-    # Only the chosen features of each example travel to the driver.
-    telling = F.array_intersect("features", F.lit(features.tolist())).alias("features")
-    rows = examples.select("is_toxic", telling).toPandas()
-    table, is_toxic = _table(rows["features"], features), rows["is_toxic"].to_numpy(bool)
-    weights = fit_weights(table[is_toxic], table[~is_toxic], min(float(prior), 0.99))
+
+    def telling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            places = [np.flatnonzero(np.isin(features, f)).astype(np.int32) for f in batch["features"]]
+            yield pd.DataFrame({"is_toxic": batch["is_toxic"], "places": places})
+
+    # Only the places of each example's chosen features travel to the driver.
+    rows = examples.select("is_toxic", "features").mapInPandas(telling, "is_toxic boolean, places array<int>").toPandas()
+    p, u = (_Table(list(rows["places"][rows["is_toxic"] == kind]), len(features)) for kind in (True, False))
+    weights = fit_weights(p, u, min(float(prior), 0.99))
     return ToxicityModel(float(weights[-1]), dict(zip(map(int, features), map(float, weights[:-1]), strict=True)))
 
 

@@ -58,6 +58,16 @@ def test_toxicity_is_learnt_from_toxic_examples_alone(spark):
     assert {r["doc_id"] for r in toxicity.drop_toxic(docs, model).collect()} == {i for i, r in got.items() if r["score"] < 0.5}
 
 
+def test_a_much_copied_toxic_text_does_not_hide_the_others(spark):
+    copied = " ".join(f"{k:03d}copied" for k in range(240))
+    rows = [(i, prose(i, 40) + (f" zonk blarg{i % 3}" if i % 8 == 0 else ""), int(i % 8 == 0)) for i in range(1200)]
+    rows += [(2000 + i, copied, 1) for i in range(600)]
+    docs = frame(spark, [(i, t, "s") for i, t, _ in rows])
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows if i % 5 < 2], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(docs.filter("doc_id < 2000"), toxicity.train_toxicity(docs, labels)).collect()
+    assert np.mean([r["predicted"] == (r["doc_id"] % 8 == 0) for r in scored]) >= 0.99
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = toxicity.train_toxicity(frame(spark, [(1, "a", "s")]), spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_toxicity(frame(spark, [(1, "a", "s")]), model).first()["score"] < 1e-6
