@@ -3,9 +3,11 @@
 Each text is a set of five-word shingles with TF-IDF weights.  Improved
 consistent weighted sampling draws ``BANDS * ROWS`` samples of it, such that
 two texts share a sample with the probability of their weighted Jaccard
-similarity.  Texts that share all samples of a band meet in a bucket, where
-the weighted Jaccard similarity itself is computed; pairs at or above the
-threshold are linked, and linked texts form a class.
+similarity.  Every other band takes all shingles as equal in weight.  Texts
+that share all samples of a band meet in a bucket, where the similarity itself
+is computed, with and without weights; pairs that reach the threshold in
+either are linked, and linked texts form a class.  Without weights, copies
+stay alike however common their group has made the words they share.
 
 Work is bounded however large a group of copies is.  Equal texts are one text
 from the start.  A bucket is cut into blocks of bounded size, each compared
@@ -122,13 +124,13 @@ def _buckets(texts: DataFrame, sampler: _Sampler) -> DataFrame:
                     continue
                 starts = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
                 short = (key >> np.uint64(8)).astype(np.uint32)
-                offset = (level << TABLE_BITS).astype(np.int64)
+                offsets = (level << TABLE_BITS).astype(np.int64), np.int64(LEVELS // 2 << TABLE_BITS)
                 bands = np.zeros((len(starts), BANDS), np.uint64)
                 for k, multiplier in enumerate(multipliers):
                     m = short * multiplier
                     m ^= m >> np.uint32(15)
-                    drawn = np.minimum.reduceat(table[offset + (m >> np.uint32(32 - TABLE_BITS))] ^ m, starts)
                     band = k // ROWS
+                    drawn = np.minimum.reduceat(table[offsets[band % 2] + (m >> np.uint32(32 - TABLE_BITS))] ^ m, starts)
                     bands[:, band] = mix(bands[:, band] + (drawn & np.uint64(0xFFFFFFFF)) + np.uint64(k + 1))
                 nodes = batch.column(0).slice(row, end - row).take(pa.array(text[starts]))
                 lists = pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * BANDS, bands.ravel().view(np.int64))
@@ -154,7 +156,7 @@ def _vectors(texts: DataFrame, sampler: _Sampler) -> DataFrame:
 
 
 def similar_pairs(shingles: list[np.ndarray], weights: list[np.ndarray], classes: np.ndarray, threshold: float) -> list[tuple[int, int]]:
-    """Pairs at or above the weighted Jaccard threshold that join different classes; a spanning set of them."""
+    """Pairs whose Jaccard similarity, weighted or not, reaches the threshold and that join different classes; a spanning set of them."""
     sizes = np.array([len(s) for s in shingles])
     starts = np.cumsum(sizes) - sizes
     _, cell = np.unique(np.concatenate(shingles), return_inverse=True)
@@ -167,9 +169,13 @@ def similar_pairs(shingles: list[np.ndarray], weights: list[np.ndarray], classes
             continue
         mine = slice(starts[x], starts[x] + sizes[x])
         own[cell[mine]] = weight[mine]
-        shared = np.add.reduceat(np.minimum(own[cell[: starts[x]]], weight[: starts[x]]), starts[:x])
+        met = own[cell[: starts[x]]]
+        shared = np.add.reduceat(np.minimum(met, weight[: starts[x]]), starts[:x])
+        common = np.add.reduceat((met > 0).astype(np.int32), starts[:x])
         own[cell[mine]] = 0
-        for y in np.flatnonzero(shared >= (threshold - 1e-6) * (total[:x] + total[x] - shared)):
+        alike = shared >= (threshold - 1e-6) * (total[:x] + total[x] - shared)
+        alike |= common >= (threshold - 1e-6) * (sizes[:x] + sizes[x] - common)
+        for y in np.flatnonzero(alike):
             if classes[y] != classes[x]:
                 links.append((x, int(y)))
                 classes[classes == classes[y]] = classes[x]
@@ -248,9 +254,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     repeated under one id with one text are all marked alike.
     """
     plain = docs.select(F.col(id_col).alias("doc_id"), F.md5(whole_text(text_col).cast("binary")).alias("node"), whole_text(text_col).alias("text"))
-    frequencies = _frequencies(plain)
-    n_texts = plain.count()
-    sampler = _Sampler(frequencies, n_texts)
+    # Equal texts count once, so exact copies do not change how others are judged.
+    frequencies = _frequencies(plain.select("node", "text").dropDuplicates(["node"]))
+    sampler = _Sampler(frequencies, plain.select("node").distinct().count())
     bands = _buckets(plain, sampler).groupBy("node").agg(F.first("bands").alias("bands"))
     met = bands.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
     met = stored(met, "near-buckets")

@@ -97,6 +97,24 @@ def test_near_copies_form_the_classes_of_brute_force(spark, copied, block_bytes)
     assert all(k == max(g) for k, g in got.items())
 
 
+def test_a_group_of_a_third_of_all_texts_is_one_class(spark):
+    """Each pair of the group has a similarity of 0.83, but the words they share are common."""
+    base = words(1, 100)
+    rows = [(i, " ".join(base + words(1000 + i, 10) if i < 300 else words(1000 + i, 60))) for i in range(900)]
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates(frame(spark, rows)).collect()}
+    assert got == {i: max(i, 299) for i in range(900)}
+
+
+def test_exact_copies_do_not_change_how_common_shingles_are(spark, monkeypatch):
+    seen = []
+    sampler = near_dedup._Sampler
+    monkeypatch.setattr(near_dedup, "_Sampler", lambda *a: seen.append(a) or sampler(*a))
+    rows = [(i, " ".join(words(i, 30))) for i in range(5)]
+    for docs in (rows, rows + [(10 + i, rows[0][1]) for i in range(20)]):
+        near_duplicates(frame(spark, docs))
+    assert (seen[0][0] == seen[1][0]).all() and seen[0][1] == seen[1][1] == 5
+
+
 def test_one_document_of_each_near_copy_class_stays(spark, copied):
     docs = frame(spark, copied)
     kept = drop_near_duplicates(docs)
