@@ -26,9 +26,10 @@ from salesmart.llm.rolling import run_hashes
 from salesmart.llm.tables import whole_text
 
 Q = 9
-PASSAGE = 120  # characters; a copied part of an item counts from about one and a half times this
+PASSAGE, STRIDE = 60, 10  # characters; a copied part of an item is found if it is as long as both together
+WHOLE = 2 * PASSAGE  # items up to this length are also searched for in one piece, where more edits may lie close together
 EDIT_SHARE = 0.08
-BLOCK_CHARACTERS = 4_000_000
+BLOCK_CHARACTERS = 1_500_000
 CHUNK_CHARACTERS = 1 << 20
 FILTER_BITS = 22
 ONE_EDIT = 1 << 20
@@ -67,16 +68,17 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         cuts = [(item, _symbols(text)) for item, text in items if text and len(text) >= Q]
-        step = PASSAGE // 2
         passages = []
         for item, symbols in cuts:
             last = max(0, len(symbols) - PASSAGE)
-            passages += [(item, symbols[s : s + PASSAGE]) for s in sorted({*range(0, last, step), last})]
+            passages += [(item, symbols[s : s + PASSAGE]) for s in sorted({*range(0, last, STRIDE), max(0, last - PASSAGE), last})]
+            if PASSAGE < len(symbols) <= WHOLE:
+                passages.append((item, symbols))
         self.items = np.array([item for item, _ in passages], np.int64)
         self.lengths = np.array([len(p) for _, p in passages], np.int64)
         self.edits = np.minimum((self.lengths * EDIT_SHARE).astype(np.int64), (self.lengths - Q) // Q)
         self.least = self.lengths - Q + 1 - self.edits * Q
-        self.symbols = np.zeros((len(passages), PASSAGE), np.uint32)
+        self.symbols = np.zeros((len(passages), WHOLE), np.uint32)
         for row, (_, p) in enumerate(passages):
             self.symbols[row, : len(p)] = p
         if not passages:
@@ -104,7 +106,7 @@ class PassageIndex:
 
     def _search(self, texts: list[str]) -> pd.DataFrame:
         # The gap keeps the diagonals of one text apart from those of the next.
-        gap = 4 * PASSAGE
+        gap = 4 * WHOLE
         symbols = _symbols(("\0" * gap).join(["", *texts, ""])) if len(self.items) and texts else np.zeros(0, np.uint32)
         names = ["row", "item_id", "start", "end", "edits"]
         none = pd.DataFrame({n: np.zeros(0, np.int64) for n in names})
@@ -124,8 +126,8 @@ class PassageIndex:
         for shift in (0, 1):  # bands of twice the edits, overlapping by half
             half = self.edits[passage] + 1
             band = (diagonal + shift * half) // (2 * half)
-            key = (passage * (len(symbols) + 1) + band) * PASSAGE + place
-            shared, n = np.unique(np.unique(key) // PASSAGE, return_counts=True)
+            key = (passage * (len(symbols) + 1) + band) * WHOLE + place
+            shared, n = np.unique(np.unique(key) // WHOLE, return_counts=True)
             full = n >= self.least[shared // (len(symbols) + 1)]
             p, band = np.divmod(shared[full], len(symbols) + 1)
             regions.append(np.stack([p, band * 2 * (self.edits[p] + 1) - shift * (self.edits[p] + 1)], axis=1))
@@ -136,12 +138,12 @@ class PassageIndex:
         most = int(self.edits.max())
         low = np.clip(low - most, 0, None)
         width = 4 * most + 4
-        padded = np.concatenate([symbols, np.zeros(PASSAGE + width, np.uint32)])
+        padded = np.concatenate([symbols, np.zeros(WHOLE + width, np.uint32)])
         text_start = np.cumsum([gap, *(len(t) + gap for t in texts)])[:-1]
         out = []
         for a in range(0, len(p), 2048):
             part, start = p[a : a + 2048], low[a : a + 2048]
-            cells = padded[start[:, None] + np.arange(PASSAGE + width)]
+            cells = padded[start[:, None] + np.arange(WHOLE + width)]
             edits, first, last = align(self.symbols[part], self.lengths[part], cells, width)
             row = np.searchsorted(text_start, start + first, "right") - 1
             row = np.where(row < 0, 0, row)

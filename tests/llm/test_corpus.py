@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from salesmart.llm import toxicity
-from salesmart.llm.decontamination import align, drop_contaminated, find_benchmark_passages
+from salesmart.llm.decontamination import PassageIndex, align, drop_contaminated, find_benchmark_passages
 from salesmart.llm.mixing import mix_sources, poisson_count, repetition_rates
 from salesmart.llm.rolling import CHUNK_BYTES
 from salesmart.llm.token_counts import count_tokens
@@ -98,6 +98,14 @@ def test_passages_are_found_with_edits_and_clean_texts_are_not(spark):
     assert find_benchmark_passages(docs.limit(0), benchmark).count() == 0
 
 
+def test_excerpts_of_a_long_item_are_found_at_every_offset():
+    item = prose(5000, 70)
+    parts = [item.split()[at : at + n] for n in (15, 20, 30) for at in range(70 - n + 1)]
+    texts = [" ".join([prose(k, 20), *part, prose(900 + k, 20)]) for k, part in enumerate(parts)]
+    found = PassageIndex([(1, item)]).search([*texts, prose(6000, 500)])
+    assert set(found["row"]) == set(range(len(parts)))
+
+
 def fewest_edits(passage: str, region: str) -> int:
     """Plain dynamic programme: the passage against any part of the region."""
     row = [0] * (len(region) + 1)
