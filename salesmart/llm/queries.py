@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.alignment import align_tokenizers, rate_links
 from salesmart.llm.decontamination import find_benchmark_passages
 from salesmart.llm.exact_dedup import mark_copies
 from salesmart.llm.line_dedup import LineIndex
@@ -17,7 +18,9 @@ from salesmart.llm.pii import find_personal_data, train_proposals
 from salesmart.llm.secrets import find_secrets, span_report, train_randomness
 from salesmart.llm.tables import read_table, whole_text
 from salesmart.llm.token_counts import count_tokens
+from salesmart.llm.token_files import read_token_files, token_ranges, write_token_files
 from salesmart.llm.toxicity import score_toxicity, train_toxicity
+from salesmart.warehouse.store import fresh_folder
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +79,21 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     kept = LineIndex.build(docs).deduplicate(docs)
     return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_token_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place among all token ids, read back from the token files written for them."""
+    path = fresh_folder(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    return token_ranges(read_token_files(spark, path))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, and how common the linked pairs are."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokenizers(read_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
