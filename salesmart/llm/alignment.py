@@ -14,16 +14,14 @@ Texts are worked on in pieces between which both tokenizers always end a token
 from __future__ import annotations
 
 import os
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.pieces import BOUNDARY, PieceValues, byte_level_tokens, encode_pieces
+from salesmart.llm.pieces import BOUNDARY, PieceValues, byte_ends, byte_level_tokens, calls
 from salesmart.llm.tables import join_statistics, stored, whole_text
 
 BATCH_LINKS = 1 << 20
@@ -33,47 +31,75 @@ ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs
 c = F.col
 
 
-def gallop(shorter: list[int], longer: list[int]) -> Iterator[tuple[int, bool]]:
-    """For each value of an ascending list: how many values of the longer one are less, and whether one is equal."""
-    low, size = 0, len(longer)
-    for value in shorter:
-        step = 1
-        while low + step < size and longer[low + step] < value:
-            step *= 2
-        low = bisect_left(longer, value, low + step // 2, min(low + step, size))
-        yield low, low < size and longer[low] == value
+def gallop(shorter: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value of an ascending list: how many values of the longer one are less, and whether one is equal.
 
-
-def align(a_ends: list[int], b_ends: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Links and group ends of two tokenizations of the same bytes.
-
-    A link is a pair of positions whose byte ranges overlap.  A group end is
-    the pair of counts of tokens up to an offset where both end one.
+    All searches run at once.  Each starts at the value's own share of the
+    list and goes up or down in doubling steps, then halves what it enclosed.
+    """
+    size = len(longer)
+    fenced = np.concatenate([[-1], longer, [np.iinfo(np.int64).max]])
+    high = np.arange(len(shorter)) * size // max(len(shorter), 1) + 1
+    low = high - 1
+    step = 1
+    while (above := fenced[low] >= shorter).any():
+        low = np.where(above, np.maximum(low - step, 0), low)
+        step *= 2
+    step = 1
+    while (below := fenced[high] < shorter).any():
+        high = np.where(below, np.minimum(high + step, size + 1), high)
+        step *= 2
+    while (high - low > 1).any():
+        middle = (low + high) // 2
+        less = fenced[middle] < shorter
+        low, high = np.where(less, middle, low), np.where(less, high, middle)
+    return low, fenced[high] == shorter
+
+
+def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Links and groups of two tokenizations of the same bytes, given where their tokens end.
+
+    The first two arrays are the positions of linked tokens, whose byte ranges
+    overlap.  The other two say how many tokens of each lie up to the end of
+    each group, an offset where both end a token.
     """
-    swapped = len(a_ends) > len(b_ends)
-    links, groups, first = [], [], 0
-    for i, (rank, common) in enumerate(gallop(*((b_ends, a_ends) if swapped else (a_ends, b_ends)))):
-        links += [(i, j) for j in range(first, rank + 1)]
-        first = rank + common
-        if common:
-            groups.append((i + 1, rank + 1))
-    if swapped:
-        links, groups = [(a, b) for b, a in links], [(a, b) for b, a in groups]
-    return links, groups
-
-
-def _describe(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes], text: bytes) -> tuple | None:
-    """Counts, groups and linked id pairs of a piece; None if its tokens do not spell it."""
-    a_parts, b_parts = [a_bytes[i] for i in a], [b_bytes[i] for i in b]
-    if b"".join(a_parts) != text or b"".join(b_parts) != text:
-        return None
-    links, ends = align(list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts))))
-    groups, i, j = [], 0, 0
-    for to_a, to_b in ends:
-        groups.append(",".join(map(str, a[i:to_a])) + "|" + ",".join(map(str, b[j:to_b])))
-        i, j = to_a, to_b
-    pairs = np.array([b[j] << 32 | a[i] for i, j in links], np.int64).tobytes()
-    return len(a), len(b), len(groups), ";".join(groups), pairs
+    if len(a_ends) > len(b_ends):
+        b, a, to_b, to_a = align(b_ends, a_ends)
+        return a, b, to_a, to_b
+    ranks, common = gallop(a_ends, b_ends)
+    # A token overlaps those between the rank of the end before it and that of its own end.
+    first = np.concatenate([[0], (ranks + common)[:-1]])
+    times = ranks + 1 - first
+    a = np.repeat(np.arange(len(a_ends)), times)
+    b = np.arange(len(a)) + np.repeat(first - np.cumsum(times) + times, times)
+    return a, b, np.flatnonzero(common) + 1, ranks[common] + 1
+
+
+def _describe(call: list[str], a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray, names: list[str]) -> Iterator[tuple]:
+    """Counts, groups and linked id pairs of each piece of a call, given the ids and ends of its tokens.
+
+    ``names`` holds each id as text, followed by a comma, a bar and a semicolon in turn.
+    """
+    link_a, link_b, to_a, to_b = align(a_ends, b_ends)
+    pairs = (b[link_b] << 32 | a[link_a]).tobytes()
+    # The tokens of a group stand together: first those of A, then those of B.
+    a_group = np.searchsorted(to_a, np.arange(len(a)), "right")
+    b_group = np.searchsorted(to_b, np.arange(len(b)), "right")
+    codes = np.empty(len(a) + len(b), np.int64)
+    codes[np.arange(len(a)) + np.concatenate([[0], to_b])[a_group]] = 3 * a
+    codes[np.arange(len(b)) + to_a[b_group]] = 3 * b
+    codes[to_a + np.concatenate([[0], to_b[:-1]]) - 1] += 1
+    codes[to_a + to_b - 1] += 2
+    shown = [names[code] for code in codes.tolist()]
+
+    ends = byte_ends(call)
+    counts = [np.searchsorted(x, ends) + 1 for x in (a_ends, b_ends, a_ends[to_a - 1])]
+    n_a = n_b = n_groups = 0
+    for next_a, next_b, next_groups in zip(*(x.tolist() for x in counts), strict=True):
+        # A group of m and n tokens has m + n - 1 links.
+        links = pairs[8 * (n_a + n_b - n_groups) : 8 * (next_a + next_b - next_groups)]
+        yield next_a - n_a, next_b - n_b, next_groups - n_groups, "".join(shown[n_a + n_b : next_a + next_b]), links
+        n_a, n_b, n_groups = next_a, next_b, next_groups
 
 
 def _piece_tokens(model) -> list[bytes]:
@@ -98,18 +124,26 @@ def _aligner(byte_path: str, piece_path: str) -> PieceValues:
     if any(len(BOUNDARY.split(token.decode(errors="replace"))) > 1 for token in b_bytes):
         raise ValueError(f"{piece_path} has tokens that hold a word and a blank after it")
     a_lengths, b_lengths = np.array([*map(len, a_bytes)]), np.array([*map(len, b_bytes)])
+    names = [f"{i}{mark}" for i in range(max(len(a_bytes), len(b_bytes))) for mark in ",|;"]
     # The model puts a blank before each text.  A word put there takes it, and is cut off again.
-    lead = second.encode("a")
-
-    def first_ids(text: str) -> list[int]:
-        return first.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def second_ids(text: str) -> list[int]:
-        return second.encode("a" + text)[len(lead) :]
+    lead = len(second.encode("a"))
 
     def derive(pieces: list[str]) -> Iterator[tuple | None]:
-        both = zip(pieces, encode_pieces(pieces, first_ids, a_lengths), encode_pieces(pieces, second_ids, b_lengths), strict=True)
-        return (_describe(a.tolist(), b.tolist(), a_bytes, b_bytes, piece.encode()) for piece, a, b in both)
+        for call in calls(pieces):
+            yield from describe(call)
+
+    def describe(call: list[str]) -> Iterator[tuple | None]:
+        text = "".join(call)
+        a = first.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        b = second.encode("a" + text)[lead:]
+        if b"".join([a_bytes[i] for i in a]) == text.encode() == b"".join([b_bytes[i] for i in b]):
+            a, b = np.array(a, np.int64), np.array(b, np.int64)
+            yield from _describe(call, a, b, np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b]), names)
+        elif len(call) > 1:
+            for piece in call:
+                yield from describe([piece])
+        else:  # the tokens do not spell the piece
+            yield None
 
     return PieceValues(derive)
 
@@ -120,7 +154,7 @@ def _summary(pieces: list[tuple | None]) -> tuple[int, int, int, str, np.ndarray
         pieces = [(0, 0, 0, "", b"")]
     n_a, n_b, n_groups, groups, pairs = zip(*pieces, strict=True)
     distinct, times = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_counts=True)
-    return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), distinct, times
+    return sum(n_a), sum(n_b), sum(n_groups), "".join(groups)[:-1], distinct, times
 
 
 def _batch(ids: pa.Array, rows: list[tuple]) -> pa.RecordBatch:

@@ -39,38 +39,45 @@ def byte_level_tokens(tokenizer) -> list[bytes]:
     return [special[i] if i in special else bytes(map(alphabet.__getitem__, vocabulary.get(i, ""))) for i in range(max(vocabulary) + 1)]
 
 
-def encode_pieces(pieces: list[str], encode: Callable[[str], list[int]], lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """The token ids of each piece, in order.
-
-    Pieces that lead from a blank to a word are encoded many at a time, as one
-    text, which is cut again by the byte ``lengths`` of the token ids.
-    """
+def calls(pieces: list[str]) -> Iterator[list[str]]:
+    """Cut a list of pieces into runs that can be encoded as one text, since each piece in it leads from a blank to a word."""
     call, size = [], 0
     for piece in pieces:
         if piece[0] in " \n" and not piece[-1].isspace():
             call.append(piece)
             size += len(piece)
-            if size < CALL_CHARS:
-                continue
-            yield from _encode_call(call, encode, lengths)
+            if size >= CALL_CHARS:
+                yield call
+                call, size = [], 0
         else:
-            yield from _encode_call(call, encode, lengths)
-            yield np.array(encode(piece), np.int32)
-        call, size = [], 0
-    yield from _encode_call(call, encode, lengths)
-
-
-def _encode_call(call: list[str], encode: Callable[[str], list[int]], lengths: np.ndarray) -> Iterator[np.ndarray]:
-    if not call:
-        return
-    ids = np.array(encode("".join(call)), np.int32)
-    reached = np.cumsum(lengths[ids])
-    wanted = np.cumsum([len(piece.encode()) for piece in call])
-    ends = np.searchsorted(reached, wanted) + 1
-    if ends[-1] == len(ids) and np.array_equal(reached[ends - 1], wanted):
-        yield from np.split(ids, ends[:-1])
-    else:  # the tokenizer changes a character, so lengths do not add up
-        yield from (np.array(encode(piece), np.int32) for piece in call)
+            if call:
+                yield call
+                call, size = [], 0
+            yield [piece]
+    if call:
+        yield call
+
+
+def byte_ends(call: list[str]) -> np.ndarray:
+    """Where each piece of a call ends in the UTF-8 bytes of the joined text."""
+    return np.cumsum([len(piece.encode()) for piece in call])
+
+
+def encode_pieces(pieces: list[str], encode: Callable[[str], list[int]], lengths: np.ndarray) -> Iterator[bytes]:
+    """The token ids of each piece, in order, as 32-bit little-endian integers.
+
+    The ids of a call are cut by the byte ``lengths`` of the tokens.
+    """
+    for call in calls(pieces):
+        ids = np.array(encode("".join(call)), "<i4")
+        reached, wanted = np.cumsum(lengths[ids]), byte_ends(call)
+        ends = np.searchsorted(reached, wanted) + 1
+        if not np.array_equal(reached[np.minimum(ends, len(ids)) - 1], wanted):
+            raise ValueError("the tokenizer changes the text or joins its pieces")
+        found, start = ids.tobytes(), 0
+        for end in (4 * ends).tolist():
+            yield found[start:end]
+            start = end
 
 
 class PieceValues:

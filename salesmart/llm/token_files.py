@@ -74,7 +74,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         def ids(text: str) -> list[int]:
             return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-        pieces = PieceValues(lambda new: (x.tobytes() for x in encode_pieces(new, ids, lengths)))
+        pieces = PieceValues(lambda new: encode_pieces(new, ids, lengths))
         for batch in batches:
             texts = (text.as_py() for text in batch.column(1))
             yield from _batches(batch.column(0), (b"".join([*found, last]) for found in pieces.of(texts)))

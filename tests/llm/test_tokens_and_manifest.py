@@ -175,8 +175,10 @@ def test_galloping_finds_all_common_values_and_overlaps():
         end = rng.randint(1, 200)
         a, b = (sorted({end, *rng.sample(range(1, end + 1), rng.randint(0, end // rng.choice([1, 2, 20])))}) for _ in "ab")
         shorter, longer = sorted((a, b), key=len)
-        assert list(gallop(shorter, longer)) == [(sum(x < v for x in longer), v in longer) for v in shorter]
-        links, groups = align(a, b)
+        ranks, common = gallop(np.array(shorter), np.array(longer))
+        assert [*zip(ranks, common)] == [(sum(x < v for x in longer), v in longer) for v in shorter]
+        link_a, link_b, to_a, to_b = align(np.array(a), np.array(b))
+        links, groups = [*zip(link_a, link_b)], [*zip(to_a, to_b)]
         starts = [[0, *x[:-1]] for x in (a, b)]
         assert sorted(links) == [(i, j) for i in range(len(a)) for j in range(len(b)) if starts[0][i] < b[j] and starts[1][j] < a[i]]
         assert [a[i - 1] for i, _ in groups] == [b[j - 1] for _, j in groups] == sorted(set(a) & set(b))
@@ -205,14 +207,14 @@ def test_alignment_equals_both_libraries_token_by_token(spark, broadcast_pairs):
             found.append((i, 0, [], "", 0, 0))
             continue
         sizes = [len(first.id_to_token(t)) for t in a]  # one character stands for one byte
-        links, groups = align(np.cumsum(sizes).tolist(), np.cumsum([*map(len, parts)]).tolist())
-        pairs = [(a[x], b[y]) for x, y in links]
+        link_a, link_b, to_a, to_b = align(np.cumsum(sizes), np.cumsum([*map(len, parts)]))
+        pairs = [(a[x], b[y]) for x, y in zip(link_a, link_b)]
         counts.update(pairs)
         shown, x, y = [], 0, 0
-        for to_x, to_y in groups:
+        for to_x, to_y in zip(to_a, to_b):
             shown.append(",".join(map(str, a[x:to_x])) + "|" + ",".join(map(str, b[y:to_y])))
             x, y = to_x, to_y
-        found.append((i, len(a), pairs, ";".join(shown), len(b), len(groups)))
+        found.append((i, len(a), pairs, ";".join(shown), len(b), len(to_a)))
     most = Counter()
     for (_, b_id), n in counts.items():
         most[b_id] = max(most[b_id], n)
