@@ -32,10 +32,12 @@ from salesmart.plans import products as P
 from salesmart.plans import quality as Q
 from salesmart.plans import silver as SV
 from salesmart.plans import timeline as TL
-from salesmart.sources.extracts import SalesTables, extract_path, read_extract
+from salesmart.sources.extracts import SalesTables, extract_path, read_extract, read_extract_uri
 from salesmart.sources.loads import load_all, load_raw
 from salesmart.streaming import sales_streams as ST
 from salesmart.warehouse import refresh as R
+from salesmart.warehouse.build import build_all
+from salesmart.warehouse.changes import refresh_changed
 from salesmart.warehouse.layout import read_clustered, write_clustered
 from salesmart.warehouse.store import Warehouse
 
@@ -109,6 +111,19 @@ def full_reload(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, RELOAD_SCHEMA)
 
 
+def reload_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload the raw layer from ``<folder>/<table>.csv`` files; a profile of every loaded column."""
+    warehouse = Warehouse.fresh(spark, "csv-reload")
+    extracts = {name: read_extract_uri(spark, f"{folder.rstrip('/')}/{name}.csv", name, "csv") for name in S.RAW_TABLES}
+    return Q.column_profile({name: result.loaded for name, result in load_all(warehouse, extracts).items()})
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw layer and build every mart and view from it; rows and revenue per object."""
+    extracts = {name: read_extract(spark, folder, name) for name in S.RAW_TABLES}
+    return build_all(Warehouse.fresh(spark, "warehouse"), extracts, AS_OF)
+
+
 def quarantine_sales_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside the lines of the later sales extract that cannot be loaded."""
     warehouse = Warehouse.fresh(spark, "quarantine")
@@ -280,8 +295,9 @@ def refresh_view_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _publish_initial(warehouse: Warehouse, t: SalesTables) -> None:
+    # Readers had these snapshots before keys were checked, so all of them are shown.
     for view in R.VIEWS:
-        R.publish_view(warehouse, view, t, AS_OF, "initial")
+        R.publish_view(warehouse, view, t, AS_OF, "initial", check=False)
 
 
 def refresh_all_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,14 +323,20 @@ def resume_refresh_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     except R.RefreshStopped:
         pass
     R.refresh_all(warehouse, t, "refresh", AS_OF)
-    rows = []
-    for view in R.VIEWS:
-        # A view that was never published has its snapshot from before the refresh.
-        old = [e.path for e in warehouse.events(view) if e.batch_id != "refresh"][-1]
-        rows.append((view, spark.read.parquet(warehouse.published_path(view) or old).count()))
+    analytics = warehouse.namespace("analytics")
+    rows = [(view, spark.table(f"`{analytics}`.`{view}`").count()) for view in R.VIEWS]
     return spark.createDataFrame(rows, RESUME_SCHEMA)
 
 
+def refresh_changed_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the daily and monthly views for the dates and months that a merge changed; one row for each."""
+    t = _tables(spark, folder)
+    warehouse = Warehouse.fresh(spark, "refresh-changed")
+    for view in ("daily_sales", "monthly_kpi"):
+        R.publish_view(warehouse, view, t, AS_OF, "initial")
+    return refresh_changed(warehouse, t, "refresh")
+
+
 # ---------------------------------------------------------------------------
 # Data-quality reports
 # ---------------------------------------------------------------------------

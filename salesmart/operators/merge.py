@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesmart import schemas as S
 from salesmart.operators import validation
@@ -28,6 +29,21 @@ def upsert(base: DataFrame, valid_update: DataFrame, key: list[str] = MERGE_KEY)
     return kept.unionByName(update)
 
 
+def merge_changes(base: DataFrame, valid_update: DataFrame, key: list[str] = MERGE_KEY) -> DataFrame:
+    """The lines that :func:`upsert` takes out of ``base`` and adds to it, without comparing the whole tables.
+
+    One row per distinct changed line, with the number of its occurrences
+    ``removed`` or ``added``; a line that the update repeats unchanged is none.
+    """
+    update = valid_update.select(*S.SALES_COLUMNS).distinct()
+    replaced = base.select(*S.SALES_COLUMNS).join(update.select(*key).distinct(), on=key, how="left_semi")
+    both = replaced.withColumn("change", F.lit(-1)).unionByName(update.withColumn("change", F.lit(1)))
+    changed = both.groupBy(*S.SALES_COLUMNS).agg(F.sum("change").alias("change")).where("change <> 0")
+    return changed.select(
+        *S.SALES_COLUMNS, F.greatest(-F.col("change"), F.lit(0)).alias("removed"), F.greatest("change", F.lit(0)).alias("added")
+    )
+
+
 def upsert_extract(base: DataFrame, extract: DataFrame) -> DataFrame:
     """Validate ``extract`` and merge its loadable lines into ``base``."""
     return upsert(base, validation.accepted(extract))

@@ -31,7 +31,13 @@ def _streaming(name: str) -> str:
     return _sql("salesmart.streaming", name)
 
 
+def _warehouse(name: str) -> str:
+    return _sql("salesmart.warehouse", name)
+
+
 ORACLE_SQL: dict[str, str] = {
+    "build_warehouse": _warehouse("built_objects"),
+    "refresh_changed_periods": _warehouse("changed_period_totals"),
     "load_customers": _sources("loaded_crm_cust_info_rows"),
     "load_products": _sources("loaded_crm_prd_info_rows"),
     "load_sales": _sources("loaded_crm_sales_details_rows"),

@@ -147,9 +147,7 @@ def shape_monthly_kpi(monthly: DataFrame) -> DataFrame:
     ``monthly`` holds total_orders, unique_customers, total_items_sold,
     total_revenue, price_sum and price_n.
     """
-    # One row per calendar month, so a global window stays small at any scale.
-    w = Window.orderBy(c("year").asc_nulls_last(), c("month").asc_nulls_last())
-    return monthly.select(
+    months = monthly.select(
         "year",
         "month",
         D.month_name("month").alias("month_name"),
@@ -160,9 +158,16 @@ def shape_monthly_kpi(monthly: DataFrame) -> DataFrame:
         _mean_price().alias("avg_item_price"),
         as_money(truncating_div(c("total_revenue"), c("total_orders"))).alias("avg_order_value"),
         c("unique_customers").alias("new_customers_this_month"),
-        F.lag("total_orders").over(w).alias("prev_month_orders"),
-        F.lag("total_revenue").over(w).alias("prev_month_revenue"),
     )
+    return with_previous_month(months)
+
+
+def with_previous_month(months: DataFrame) -> DataFrame:
+    """Set ``prev_month_orders`` and ``prev_month_revenue`` from the month before in the table."""
+    # One row per calendar month, so a global window stays small at any scale.
+    w = Window.orderBy(c("year").asc_nulls_last(), c("month").asc_nulls_last())
+    previous = {"prev_month_orders": "total_orders", "prev_month_revenue": "total_revenue"}
+    return months.withColumns({name: F.lag(of).over(w) for name, of in previous.items()})
 
 
 MONTHLY_KPI_KEY = ["year", "month"]

@@ -156,3 +156,35 @@ def sales_data_quality_summary(sales: DataFrame, products: DataFrame, customers:
     counts = flagged.agg(*[F.count_if(F.coalesce(tests[r], F.lit(False))).alias(r) for r in SALES_RULES])
     stacked = ", ".join(f"'{r}', `{r}`" for r in SALES_RULES)
     return counts.selectExpr(f"stack({len(SALES_RULES)}, {stacked}) AS (rule, violating_rows)")
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, filled and distinct values and total text length of every column of raw tables.
+
+    Values are counted as (column, value) first, so a value that fills most of
+    a column is combined before the shuffle.  ``text_length`` is NULL for
+    other types and for columns without values; an empty table has its rows.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    columns = [(name, f.name, f.dataType.typeName() == "string") for name, df in tables.items() for f in df.schema]
+    declared = spark.createDataFrame(columns, "table_name string, column_name string, is_text boolean")
+
+    def cells(name: str, df: DataFrame) -> DataFrame:
+        fields = [F.struct(F.lit(x).alias("column_name"), c(x).cast("string").alias("value")) for x in df.columns]
+        return df.select(F.lit(name).alias("table_name"), F.inline(F.array(*fields)))
+
+    values = reduce(DataFrame.unionAll, [cells(name, df) for name, df in tables.items()])
+    counted = values.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counted.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("loaded_rows"),
+        F.sum(F.when(c("value").isNotNull(), c("n"))).alias("filled_rows"),
+        F.count("value").alias("distinct_values"),
+        F.sum(F.length("value") * c("n")).alias("text_length"),
+    )
+    none = F.lit(0).cast("long")
+    return declared.join(found, ["table_name", "column_name"], "left").select(
+        "table_name",
+        "column_name",
+        *[F.coalesce(name, none).alias(name) for name in ("loaded_rows", "filled_rows", "distinct_values")],
+        F.when(c("is_text"), c("text_length")).alias("text_length"),
+    )

@@ -17,9 +17,18 @@ from salesmart.warehouse.store import Warehouse
 
 # Options for reading the CSV form of an extract: a header that must match
 # the declared columns, failure on malformed rows, and the extracts' date and
-# timestamp formats.  The default quote handling keeps bare inch marks.
+# timestamp formats.  Quoted fields may hold commas, line breaks and doubled
+# quotes; bare inch marks, backslashes and surrounding blanks stay as they are,
+# and an empty field is NULL.  Since a record may span lines, one task reads a
+# whole file, so a large extract should come as several files in a folder.
 CSV_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
     "enforceSchema": "false",
     "mode": "FAILFAST",
     "dateFormat": "yyyy-MM-dd",
