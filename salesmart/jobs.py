@@ -25,6 +25,7 @@ from salesmart.operators.merge import upsert_extract
 from salesmart.plans import approx as A
 from salesmart.plans import basket as B
 from salesmart.plans import customers as C
+from salesmart.plans import history as H
 from salesmart.plans import marts as M
 from salesmart.plans import mix as MX
 from salesmart.plans import models as ML
@@ -38,6 +39,7 @@ from salesmart.streaming import sales_streams as ST
 from salesmart.warehouse import refresh as R
 from salesmart.warehouse.build import build_all
 from salesmart.warehouse.changes import refresh_changed
+from salesmart.warehouse.clustering import read_by_date_and_customer, write_by_date_and_customer
 from salesmart.warehouse.layout import read_clustered, write_clustered
 from salesmart.warehouse.store import Warehouse
 
@@ -205,6 +207,21 @@ def build_clean_customers(spark: SparkSession, folder: str) -> DataFrame:
     return _clean_customers(Warehouse.fresh(spark, "clean-customers"), _tables(spark, folder))
 
 
+def build_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the customer history: what was known of each customer in which period."""
+    t = _tables(spark, folder)
+    rows = H.customer_history(t.customers, t.customer_locations)
+    return Warehouse.fresh(spark, "customer-history").replace_table("silver", "customer_history", rows)
+
+
+def cluster_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned sales laid out by date and customer, and read them back."""
+    warehouse = Warehouse.fresh(spark, "clustered-sales")
+    path = warehouse.path("silver", "sales_by_date_and_customer")
+    write_by_date_and_customer(_clean_sales(warehouse, _tables(spark, folder)), path)
+    return read_by_date_and_customer(spark, path)
+
+
 def publish_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the flat view of cleaned sales lines with product and customer attributes."""
     t, warehouse = _tables(spark, folder), Warehouse.fresh(spark, "sales-lines")
@@ -443,6 +460,12 @@ def monthly_new_customers(spark: SparkSession, folder: str) -> DataFrame:
     return C.monthly_new_customers(_tables(spark, folder).sales)
 
 
+def rolling_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Different customers in the last day, week, month and year, for every sales date."""
+    warehouse = Warehouse.fresh(spark, "customer-days")
+    return H.rolling_buyers(warehouse.replace_table("silver", "customer_days", H.customer_days(_tables(spark, folder).sales)))
+
+
 def top_customer_per_product(spark: SparkSession, folder: str) -> DataFrame:
     """The known customer with most units of each sold product key."""
     t = _tables(spark, folder)

@@ -48,6 +48,8 @@ ORACLE_SQL: dict[str, str] = {
     "upsert_sales_extract": _operators("sales_after_upsert"),
     "sales_with_dates": _operators("sales_lines_with_dates"),
     "build_customer_dashboard": _plans("customer_dashboard_rows"),
+    "build_customer_history": _plans("customer_periods"),
+    "rolling_active_customers": _plans("rolling_buyers"),
     "publish_daily_sales": _plans("daily_sales_totals"),
     "clustered_write": _plans("daily_sales_totals"),
     "publish_monthly_kpi": _plans("monthly_sales_kpis"),

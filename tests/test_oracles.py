@@ -17,6 +17,7 @@ TABLES = [
     "crm_prd_info",
     "erp_px_cat_g1v2",
     "erp_loc_a101",
+    "erp_cust_loc",
 ]
 
 BATCH_JOBS = sorted(name for name in ORACLE_SQL if hasattr(jobs, name))
