@@ -31,6 +31,7 @@ from salesmart.plans import mix as MX
 from salesmart.plans import models as ML
 from salesmart.plans import products as P
 from salesmart.plans import quality as Q
+from salesmart.plans import sequences as SQ
 from salesmart.plans import silver as SV
 from salesmart.plans import timeline as TL
 from salesmart.sources.extracts import SalesTables, extract_path, read_extract, read_extract_uri
@@ -560,6 +561,12 @@ def frequent_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return B.frequent_product_pairs(_tables(spark, folder).sales, 50)
 
 
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that at least two percent of customers buy one after another on later dates."""
+    warehouse = Warehouse.fresh(spark, "purchase-days")
+    return SQ.purchase_sequences(warehouse.replace_table("silver", "purchase_days", SQ.purchase_days(_tables(spark, folder).sales)))
+
+
 def product_association_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Association rules between products co-bought in at least 50 orders."""
     return B.product_association_rules(_tables(spark, folder).sales, 50)
@@ -631,6 +638,13 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_job(spark, "analytics", "daily_sales", lambda root: ST.stream_daily_sales(spark, source, root))
 
 
+def compact_stream_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales per product from a stream of sales lines, with all batch results folded into one snapshot."""
+    table = ST.stream_product_days(spark, _arrivals(folder, S.SALES), Warehouse.fresh(spark, "stream-folded").root)
+    table.fold()
+    return table.read()
+
+
 def stream_monthly_kpi(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly KPIs kept up to date from a stream of sales lines."""
     source = _arrivals(folder, S.SALES)

@@ -91,6 +91,8 @@ ORACLE_SQL: dict[str, str] = {
     "monthly_avg_order_value": _plans("monthly_exact_order_value"),
     "frequent_product_pairs": _plans("co_bought_pairs"),
     "product_association_rules": _plans("co_bought_rules"),
+    "purchase_sequences": _plans("followed_sequences"),
+    "compact_stream_results": _streaming("product_day_totals"),
     "stream_daily_sales": _plans("daily_sales_totals"),
     "stream_monthly_kpi": _plans("monthly_sales_kpis"),
     "stream_customer_spend": _streaming("customer_spend_totals"),

@@ -39,6 +39,7 @@ from salesmart.streaming.changelog import (
     read_batches,
     run_until_done,
 )
+from salesmart.streaming.folding import FoldedTotals
 
 c = F.col
 
@@ -129,6 +130,27 @@ def daily_sales_result(spark: SparkSession, folders: StreamFolders, sums_schema,
     return shape_daily_sales(_join_on(sums, orders, key))
 
 
+PRODUCT_DAYS = "sales_date date, product_key string, lines long, quantity long, revenue long"
+
+
+def stream_product_days(
+    spark: SparkSession, source: str, root: str, files_per_batch: int | None = None, fold_every: int = 20
+) -> FoldedTotals:
+    """Add arriving sales lines to the daily totals per product, whose batch results are folded as they gather.
+
+    A non-NULL invalid order date fails the job.
+    """
+    table = FoldedTotals(spark, f"{root}/output/product_days", ["sales_date", "product_key"], PRODUCT_DAYS, fold_every)
+
+    def add(lines: DataFrame, batch_id: int) -> None:
+        days = lines.groupBy(yyyymmdd_to_date("sls_order_dt").alias("sales_date"), c("sls_prd_key").alias("product_key"))
+        table.add(days.agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_quantity").alias("quantity"), F.sum("sls_sales").alias("revenue")), batch_id)
+
+    checkpoint = StreamFolders(root).checkpoint("product_days")
+    run_until_done(sales_stream(spark, source, files_per_batch).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
+    return table
+
+
 # ---------------------------------------------------------------------------
 # Monthly KPIs
 # ---------------------------------------------------------------------------
