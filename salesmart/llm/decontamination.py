@@ -64,10 +64,14 @@ def align(passages: np.ndarray, lengths: np.ndarray, regions: np.ndarray, width:
 
 
 class PassageIndex:
-    """The passages of a block of benchmark items, by q-gram."""
-
-    def __init__(self, items: list[tuple[int, str]]):
-        cuts = [(item, _symbols(text)) for item, text in items if text and len(text) >= Q]
+    """The passages of a block of benchmark items, by q-gram.  An item without an id is one of its own."""
+
+    def __init__(self, items: list[tuple[int | None, str]]):
+        # Items go by their place in the list; texts that share an id are one item.
+        first_place: dict[int, int] = {}
+        places = [place if item is None else first_place.setdefault(item, place) for place, (item, _) in enumerate(items)]
+        self.ids = pd.array([item for item, _ in items], "Int64")
+        cuts = [(place, _symbols(text)) for place, (_, text) in zip(places, items, strict=True) if text and len(text) >= Q]
         passages = []
         for item, symbols in cuts:
             last = max(0, len(symbols) - PASSAGE)
@@ -102,7 +106,8 @@ class PassageIndex:
             if size >= CHUNK_CHARACTERS or row == len(texts) - 1:
                 found.append(self._search(texts[begin : row + 1]).assign(row=lambda f, begin=begin: f["row"] + begin))
                 begin, size = row + 1, 0
-        return pd.concat(found) if found else self._search([])
+        found = pd.concat(found) if found else self._search([])
+        return found.assign(item_id=self.ids[found["item_id"].to_numpy()])
 
     def _search(self, texts: list[str]) -> pd.DataFrame:
         # The gap keeps the diagonals of one text apart from those of the next.
@@ -156,7 +161,7 @@ class PassageIndex:
 
 def _indexes(benchmark: DataFrame) -> Iterator[PassageIndex]:
     """The benchmark in blocks of at most about BLOCK_CHARACTERS."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").filter("item_id is not null and text is not null").distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), "text").filter("text is not null").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // BLOCK_CHARACTERS) or 1
     for block in range(blocks):
@@ -169,7 +174,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns a row for each row of ``docs`` and item found in it: ``doc_id``,
     ``item_id``, ``start`` and ``end`` (code points), and ``edits`` (summed
-    over the passages found).  Null texts count as empty.  Items of fewer than
+    over the passages found).  An item without an id is found like any other,
+    with a null ``item_id``.  Null texts count as empty.  Items of fewer than
     ``Q`` characters are too short to be told from ordinary text and are not
     searched for; without items the result is empty.
     """

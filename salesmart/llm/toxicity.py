@@ -118,14 +118,18 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 4000, most_unlabelled: int = 12000) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, most_positive: int = 4000, most_unlabelled: int = 12000, class_prior: float | None = None
+) -> ToxicityModel:
     """Fit the classifier on the documents outside the held-out fifth.
 
     Reads ``doc_id`` and ``text`` of ``docs`` and ``doc_id`` and ``toxic`` of
     ``labels``.  Equal texts count once, so a much-copied one does not hide
     what the others have in common.  About ``most_positive`` toxic and
     ``most_unlabelled`` other texts are used.  The share of toxic texts is
-    taken from all labelled ones.  Without toxic examples every text scores 0.
+    ``class_prior`` if given, else taken from all labelled ones; where only
+    toxic texts are labelled, it is their share of all texts.  Without toxic
+    examples every text scores 0.
     """
     learnt = labels.filter(~held_out() & F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     learnt = learnt.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -134,9 +138,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 4000
     same = F.xxhash64(whole_text()).alias("same")
     known = docs.filter(~held_out() & F.col("doc_id").isNotNull()).select("doc_id", same).join(learnt, "doc_id", "left")
     texts = stored(known.groupBy("same").agg(F.max("toxic").alias("toxic"), F.max(F.struct("toxic", "doc_id"))["doc_id"].alias("doc_id")), "toxicity-texts")
-    prior = texts.agg(F.avg("toxic")).first()[0]
-    if not prior:
+    share, share_of_all = texts.agg(F.avg("toxic"), F.avg(F.coalesce("toxic", F.lit(0)))).first()
+    if not share:
         return ToxicityModel(bias=-30.0)
+    prior = class_prior or (share if share < 1 else share_of_all)
     toxic = hashed_sample(texts.filter("toxic = 1"), most_positive, "same").select("doc_id", "same", F.lit(True).alias("is_toxic"))
     others = hashed_sample(texts, most_unlabelled, "same").select("doc_id", "same", F.lit(False).alias("is_toxic"))
     chosen = F.broadcast(toxic.unionByName(others))

@@ -68,6 +68,15 @@ def test_a_much_copied_toxic_text_does_not_hide_the_others(spark):
     assert np.mean([r["predicted"] == (r["doc_id"] % 8 == 0) for r in scored]) >= 0.99
 
 
+def test_toxic_labels_alone_do_not_make_clean_texts_toxic(spark):
+    rows = [(i, prose(i, 40) + (f" zonk blarg{i % 3}" if i % 8 == 0 else "")) for i in range(1200)]
+    docs = frame(spark, [(i, t, "s") for i, t in rows])
+    labels = spark.createDataFrame([(i, 1) for i, _ in rows if i % 8 == 0 and i % 7 < 5], "doc_id long, toxic int")
+    for prior in (None, 0.125):
+        scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels, class_prior=prior)).collect()
+        assert np.mean([r["predicted"] == (r["doc_id"] % 8 == 0) for r in scored]) >= 0.98
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = toxicity.train_toxicity(frame(spark, [(1, "a", "s")]), spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_toxicity(frame(spark, [(1, "a", "s")]), model).first()["score"] < 1e-6
@@ -80,6 +89,15 @@ def edited(text: str, share: float, seed: int) -> str:
     return "".join(out)
 
 
+def test_benchmark_items_without_an_id_and_with_a_repeated_id_are_found(spark):
+    texts = [prose(700 + k, 40) for k in range(4)]
+    benchmark = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])], "item_id long, text string")
+    docs = frame(spark, [(k, f"{prose(k, 50)} {text} {prose(k + 20, 50)}", "s") for k, text in enumerate(texts)] + [(9, " ".join(texts), "s"), (10, prose(99, 200), "s")])
+    found = [(r["doc_id"], r["item_id"]) for r in find_benchmark_passages(docs, benchmark).collect()]
+    assert Counter(found) == Counter([(0, None), (1, None), (2, 7), (3, 7), (9, None), (9, None), (9, 7)])
+    assert [r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()] == [10]
+
+
 def test_passages_are_found_with_edits_and_clean_texts_are_not(spark):
     items = [(k, prose(1000 + k, 30 + 10 * k)) for k in range(6)] + [(90, "tiny"), (91, None)]
     rows = [(k, prose(k, 200) + " " + edited(items[k][1], 0.04, k).upper() + " " + prose(50 + k, 100), "s") for k in range(6)]
