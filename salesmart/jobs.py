@@ -24,6 +24,7 @@ from salesmart.operators.dates import with_dates
 from salesmart.operators.merge import upsert_extract
 from salesmart.plans import approx as A
 from salesmart.plans import basket as B
+from salesmart.plans import cube as CU
 from salesmart.plans import customers as C
 from salesmart.plans import history as H
 from salesmart.plans import marts as M
@@ -225,12 +226,26 @@ def cluster_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the flat view of cleaned sales lines with product and customer attributes."""
-    t, warehouse = _tables(spark, folder), Warehouse.fresh(spark, "sales-lines")
-    lines = SV.sales_lines(_clean_sales(warehouse, t), _clean_customers(warehouse, t), t.products)
-    warehouse.replace_table("gold", "sales_lines_rows", lines)
+    return _sales_lines(Warehouse.fresh(spark, "sales-lines"), _tables(spark, folder))
+
+
+def _gold_view(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Write rows and show them as a view of the gold layer."""
+    warehouse.replace_table("gold", f"{name}_rows", rows)
     gold = warehouse.namespace("gold")
-    spark.sql(f"CREATE OR REPLACE VIEW `{gold}`.`sales_lines` AS SELECT * FROM `{gold}`.`sales_lines_rows`")
-    return spark.table(f"`{gold}`.`sales_lines`")
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{gold}`.`{name}` AS SELECT * FROM `{gold}`.`{name}_rows`")
+    return warehouse.spark.table(f"`{gold}`.`{name}`")
+
+
+def _sales_lines(warehouse: Warehouse, t: SalesTables) -> DataFrame:
+    lines = SV.sales_lines(_clean_sales(warehouse, t), _clean_customers(warehouse, t), t.products)
+    return _gold_view(warehouse, "sales_lines", lines)
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish sales totals by time, product line and customer country, at every level, as one view."""
+    warehouse = Warehouse.fresh(spark, "sales-cube")
+    return _gold_view(warehouse, "sales_cube", CU.sales_cube(_sales_lines(warehouse, _tables(spark, folder))))
 
 
 def customer_country_sales(spark: SparkSession, folder: str) -> DataFrame:
