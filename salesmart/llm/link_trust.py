@@ -6,8 +6,9 @@ their neighbours.  Trust starts at hosts with allowed pages and follows links
 (personalised PageRank).  Distrust starts at hosts with blocked pages and
 follows links backwards, since a site that links to a blocked one is suspect.
 
-Besides hyperlinks between hosts, a host is linked with the domain above it,
-as sites of one domain are run by the same people.
+Besides hyperlinks between hosts, a host is linked with the nearest domain
+above it that is itself a known host, as such sites are run by the same people.
+A shared suffix such as ``co.uk`` is no host, so it links nobody.
 """
 
 from __future__ import annotations
@@ -42,20 +43,26 @@ def fitting_rule(host: Column, path: Column, rules: Iterable[str]) -> Column:
 
 
 def _edges(pages: DataFrame) -> DataFrame:
-    """``a``, ``b`` and number of links between different hosts, domains above them included."""
+    """``a``, ``b`` and number of links between different hosts, known domains above them included."""
     links = pages.select(F.col("_host").alias("a"), F.explode(F.regexp_extract_all("_html", F.lit(LINK), F.lit(1))).alias("b"))
     links = links.select("a", F.translate("b", UPPER, LOWER).alias("b")).filter("a <> '' and a <> b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
     hosts = pages.select("_host").union(links.select("b")).distinct()
     labels = F.split("_host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = hosts.filter(F.size(labels) > 2).select(F.explode(F.arrays_zip(parents.alias("a"), F.slice(parents, 2, F.size(labels)).alias("b"))).alias("s"))
-    site = steps.select(F.col("s.a").alias("a"), F.col("s.b").alias("b")).filter("b is not null").distinct()
+    level = F.explode(F.sequence(F.lit(2), F.size(labels) - 1)).alias("level")
+    above = hosts.filter(F.size(labels) > 2).select(F.col("_host").alias("a"), level, labels.alias("labels"))
+    above = above.select("a", "level", F.array_join(F.slice("labels", F.col("level"), F.size("labels")), ".").alias("_host"))
+    nearest = join_statistics(above, hosts, ["_host"], "inner").groupBy("a").agg(F.min_by("_host", "level").alias("b"))
+    site = nearest.select("a", "b")
     both = site.union(site.select("b", "a")).withColumn("n", F.lit(1).cast("long"))
     return links.union(both).groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, steps: int = 8, follow: float = 0.85) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after some steps along the links.
+def spread_trust(edges: DataFrame, seeds: DataFrame, steps: int = 60, follow: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+    """``host``, ``trust`` and ``distrust`` once they have settled.
+
+    Follows the links until a step moves less than ``tolerance`` of the weight
+    that the seeds start with; every fourth step is measured.  At most
+    ``steps`` are taken, after which less than a thousandth can still move.
 
     ``edges`` has ``a``, ``b`` and ``n``; ``seeds`` has ``host`` and the shares
     ``trust`` and ``distrust`` it starts with.  Hosts that nothing reaches are
@@ -68,8 +75,10 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, steps: int = 8, follow: flo
     back = join_statistics(edges.select(F.col("b").alias("host"), F.col("a").alias("to"), "n"), into, ["host"], "inner")
     ways = ahead.select("host", "to", (F.col("n") / F.col("all")).alias("t"), none.alias("d"))
     ways = stored(ways.union(back.select("host", "to", none, F.col("n") / F.col("all"))), "host-links")
+    weight = seeds.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0] or 0.0
     ranks = seeds
     for step in range(steps):
+        before = ranks
         moved = join_statistics(ways, ranks, ["host"], "inner").select(
             F.col("to").alias("host"), (F.col("t") * F.col("trust") * follow).alias("trust"), (F.col("d") * F.col("distrust") * follow).alias("distrust")
         )
@@ -77,14 +86,19 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, steps: int = 8, follow: flo
         ranks = moved.union(start).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
         if step % 4 == 3:  # cut the lineage, so a lost executor does not repeat all steps
             ranks = stored(ranks, "host-trust")
+            old = before.select("host", F.col("trust").alias("old_trust"), F.col("distrust").alias("old_distrust"))
+            change = [F.abs(F.coalesce(n, F.lit(0.0)) - F.coalesce(f"old_{n}", F.lit(0.0))) for n in ("trust", "distrust")]
+            if (ranks.join(old, "host", "full").agg(F.sum(change[0] + change[1])).first()[0] or 0.0) <= tolerance * weight:
+                break
     return ranks
 
 
-def judge_urls(pages: DataFrame, allow: Iterable[str], block: Iterable[str], least_share: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, allow: Iterable[str], block: Iterable[str], least_share: float = 0.5, least_distrust: float = 0.05) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` for each page.
 
     Without a fitting rule, a page is allowed when trust makes up at least
-    ``least_share`` of what has reached its host, or when nothing has.  A URL
+    ``least_share`` of what has reached its host, or when less distrust than
+    ``least_distrust`` has; a host whose pages are all blocked starts with 1.  A URL
     that is null or has no ``://`` has no host and is allowed for want of
     evidence.  Repeated pages are judged alike.
     """
@@ -97,6 +111,7 @@ def judge_urls(pages: DataFrame, allow: Iterable[str], block: Iterable[str], lea
     seeds = judged.filter("_host <> ''").groupBy(F.col("_host").alias("host")).agg(*shares).filter("trust > 0 or distrust > 0")
     ranks = spread_trust(stored(_edges(rows), "host-edges"), stored(seeds, "host-seeds"))
     known = join_statistics(judged.withColumnRenamed("_host", "host"), ranks, ["host"])
-    trusted = F.coalesce(F.col("trust") >= least_share * (F.col("trust") + F.col("distrust")), F.lit(True))
+    enough = F.col("trust") >= least_share * (F.col("trust") + F.col("distrust"))
+    trusted = F.coalesce(enough | (F.col("distrust") < least_distrust), F.lit(True))
     verdict = F.when(blocked, "block").when(allowed | trusted, "allow").otherwise("block")
     return known.select("page_id", "host", F.col("_path").alias("path"), "rule", verdict.alias("verdict"), "trust", "distrust")
