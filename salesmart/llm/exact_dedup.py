@@ -2,11 +2,19 @@
 
 Texts are told apart by the cheapest evidence that does it: first their
 length, then a hash of length and first characters, and only where both are
-shared the SHA-256 of the whole text.  The first two steps leave a table of
-at most ``LENGTH_BUCKETS`` or ``PREFIX_BUCKETS`` shared buckets, so it can be
-broadcast whatever the size of the corpus; two values that fall in one bucket
-by chance only cost a full hash.  No step moves a text over the network; only
-digests and ids are shuffled, and counts are combined before they are.
+shared the SHA-256 of the whole text.  The first two steps each leave one bit
+for each of many buckets: whether at least two texts fall in it.  The number of
+buckets grows with the number of texts, and the bits, 64 to a row, are small
+enough to broadcast.  Two values that fall in one bucket by chance only cost a
+full hash.
+
+At ``MOST_BUCKETS`` the bits take some 64 MB, the most that is sent to each
+executor.  Well beyond a hundred million texts, chance therefore lets more texts
+through to the full hash.  That is cheaper than the exact alternative, which
+would shuffle every text to find out which need no hash.
+
+:func:`mark_copies` shuffles digests, ids and the columns it is told to carry;
+:func:`drop_copies` carries whole rows.
 """
 
 from __future__ import annotations
@@ -16,14 +24,26 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.tables import join_statistics, whole_text
 
-LENGTH_BUCKETS = 1 << 16
-PREFIX_BUCKETS = 1 << 18
+MOST_BUCKETS = 1 << 27
+
+
+def _buckets_for(rows: int) -> int:
+    """A power of two of at least eight buckets a row, up to ``MOST_BUCKETS``."""
+    return min(MOST_BUCKETS, max(64, 1 << (8 * rows).bit_length()))
 
 
 def _shared(rows: DataFrame, bucket: str) -> DataFrame:
-    """Buckets that hold at least two rows, flagged; at most as many rows as buckets."""
-    counts = rows.groupBy(bucket).agg(F.count(F.lit(1)).alias("n"))
-    return F.broadcast(counts.filter("n > 1").select(bucket, F.lit(True).alias(f"{bucket}_shared")))
+    """Which buckets hold at least two rows: one bit each, 64 buckets to a row."""
+    shared = rows.groupBy(bucket).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    bit = F.expr(f"shiftleft(1L, cast({bucket} & 63 as int))")
+    return F.broadcast(shared.groupBy(F.shiftright(bucket, 6).alias(f"{bucket}_word")).agg(F.bit_or(bit).alias(f"{bucket}_bits")))
+
+
+def _with_bits(rows: DataFrame, bits: DataFrame, bucket: str) -> DataFrame:
+    """The rows with ``<bucket>_shared``: whether another row falls in the same bucket."""
+    joined = rows.withColumn(f"{bucket}_word", F.shiftright(bucket, 6)).join(bits, f"{bucket}_word", "left")
+    shared = F.coalesce(F.expr(f"getbit({bucket}_bits, cast({bucket} & 63 as int)) = 1"), F.lit(False))
+    return joined.withColumn(f"{bucket}_shared", shared).drop(f"{bucket}_word", f"{bucket}_bits")
 
 
 def mark_copies(
@@ -43,20 +63,21 @@ def mark_copies(
     empty result.
     """
     text = whole_text(text_col)
+    buckets = F.lit(_buckets_for(docs.count()))
 
     def by_length(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_length", F.pmod(F.length(text), F.lit(LENGTH_BUCKETS)))
+        return frame.withColumn("_length", F.pmod(F.length(text).cast("long"), buckets))
 
     def by_prefix(frame: DataFrame) -> DataFrame:
         start: Column = F.xxhash64(F.length(text), F.substring(text, 1, prefix_chars))
-        return frame.withColumn("_prefix", F.pmod(start, F.lit(PREFIX_BUCKETS)))
+        return frame.withColumn("_prefix", F.pmod(start, buckets))
 
     plain = docs.select(F.struct(*(carry or docs.columns)).alias("row"), F.col(id_col).alias("_id"), F.col(text_col).alias(text_col))
     only_text = docs.select(text_col)
     lengths = _shared(by_length(only_text), "_length")
-    prefixes = _shared(by_prefix(by_length(only_text).join(lengths, "_length")), "_prefix")
+    prefixes = _shared(by_prefix(_with_bits(by_length(only_text), lengths, "_length").filter("_length_shared")), "_prefix")
 
-    rows = by_prefix(by_length(plain)).join(lengths, "_length", "left").join(prefixes, "_prefix", "left")
+    rows = _with_bits(_with_bits(by_prefix(by_length(plain)), lengths, "_length"), prefixes, "_prefix")
     alone = F.concat_ws("-", F.lit("alone"), F.xxhash64("_id", "_prefix", "_length"))
     full = F.when(F.col("_length_shared") & F.col("_prefix_shared"), F.sha2(text, 256))
     rows = rows.select("row", "_id", full.isNotNull().alias("_hashed"), F.coalesce(full, alone).alias("_key"))
@@ -79,6 +100,7 @@ def mark_copies(
         F.col("_id").eqNullSafe(keep_id).alias("kept"),
         F.coalesce("last.n", F.lit(1)).cast("long").alias("repeats"),
         "_key",
+        "_hashed",
     )
 
 

@@ -5,9 +5,11 @@ consistent weighted sampling draws ``BANDS * ROWS`` samples of it, such that
 two texts share a sample with the probability of their weighted Jaccard
 similarity.  Every other band takes all shingles as equal in weight.  Texts
 that share all samples of a band meet in a bucket, where the similarity itself
-is computed, with and without weights; pairs that reach the threshold in
-either are linked, and linked texts form a class.  Without weights, copies
-stay alike however common their group has made the words they share.
+is computed.  Pairs that reach the threshold in weighted Jaccard similarity are
+linked, and so are those that reach it in plain Jaccard similarity: the weights
+make what a large group of copies shares count less, and without the plain
+check its members would drift apart as the group grows.  Linked texts form a
+class.
 
 Work is bounded however large a group of copies is.  Equal texts are one text
 from the start.  A bucket is cut into blocks of bounded size, each compared
@@ -33,27 +35,26 @@ from salesmart.llm.tables import join_statistics, stored, whole_text
 WORDS = 5
 BANDS, ROWS = 12, 4
 DF_BITS = 18  # document frequencies are counted in this many hashed cells
-SMOOTHING = 0.1  # shingles in far fewer than this share of the texts all count alike
-OTHER_TEXTS = 1000  # texts assumed besides those given, so that few texts say little about what is common
-LEVELS, STEP = 40, 0.1  # weights are rounded to powers of e**STEP
+LEVELS, STEP, ONE = 48, 0.1, 34  # weights are rounded to powers of e**STEP; level ONE is weight 1
 TABLE_BITS = 16
 BLOCK_BYTES = 4 << 20
-CANDIDATE_BUCKETS = 1 << 18
 
 
 class _Sampler:
     """Turns texts into weighted shingles and weighted shingles into samples."""
 
     def __init__(self, frequencies: np.ndarray, n_texts: int):
-        share = frequencies / (n_texts + OTHER_TEXTS)
-        idf = np.log1p(1 / (share + SMOOTHING)) / np.log1p(1 / SMOOTHING)
-        self.log_idf = np.log(idf).astype(np.float32)
+        # Many rare shingles share a cell; what a usual cell holds is taken off, so
+        # the frequency of a common shingle stands out in a corpus of any size.
+        own = np.maximum(frequencies - np.median(frequencies), 1)
+        idf = 1 + np.log((n_texts + 1) / np.minimum(own + 1, n_texts + 1))
+        self.log_idf = np.log(idf / idf.max()).astype(np.float32)
 
     def shingles(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct shingles as (text number, 48-bit hash, weight level), ordered by text and hash."""
         key, count = distinct_shingles(data, bounds)
         weight = self.log_idf[(key & np.uint64((1 << DF_BITS) - 1)).astype(np.int64)] + np.log1p(np.log(count))
-        level = np.clip(np.rint(weight / STEP) + LEVELS // 2, 0, LEVELS - 1).astype(np.int64)
+        level = np.clip(np.rint(weight / STEP) + ONE, 0, LEVELS - 1).astype(np.int64)
         return (key >> np.uint64(48)).astype(np.int64), key & np.uint64((1 << 48) - 1), level
 
     @staticmethod
@@ -67,7 +68,7 @@ class _Sampler:
         random = np.random.default_rng(seed)
         size = 1 << TABLE_BITS
         r, c, beta = random.gamma(2, 1, size), random.gamma(2, 1, size), random.random(size)
-        log_weight = ((np.arange(LEVELS) - LEVELS // 2) * STEP)[:, None]
+        log_weight = ((np.arange(LEVELS) - ONE) * STEP)[:, None]
         t = np.floor(log_weight / r + beta)
         order = (np.log(c) - r * (t - beta) - r).astype(np.float32).view(np.int32)
         order = np.where(order < 0, ~order, order ^ np.int32(-(2**31))).astype(np.uint32).astype(np.uint64)
@@ -124,7 +125,7 @@ def _buckets(texts: DataFrame, sampler: _Sampler) -> DataFrame:
                     continue
                 starts = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
                 short = (key >> np.uint64(8)).astype(np.uint32)
-                offsets = (level << TABLE_BITS).astype(np.int64), np.int64(LEVELS // 2 << TABLE_BITS)
+                offsets = (level << TABLE_BITS).astype(np.int64), np.int64(ONE << TABLE_BITS)
                 bands = np.zeros((len(starts), BANDS), np.uint64)
                 for k, multiplier in enumerate(multipliers):
                     m = short * multiplier
@@ -188,7 +189,7 @@ def _links(members: DataFrame, vectors: DataFrame, group: list[str], threshold:
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node").sort_values("node", ignore_index=True)
         shingles = [np.frombuffer(b, np.uint32) for b in rows["shingles"]]
-        weights = [np.exp((np.frombuffer(b, np.uint8).astype(np.float32) - LEVELS // 2) * STEP) for b in rows["levels"]]
+        weights = [np.exp((np.frombuffer(b, np.uint8).astype(np.float32) - ONE) * STEP) for b in rows["levels"]]
         found = similar_pairs(shingles, weights, pd.factorize(rows["class"])[0], threshold)
         return pd.DataFrame({"a": rows["node"].iloc[[x for x, _ in found]].array, "b": rows["node"].iloc[[y for _, y in found]].array})
 
@@ -263,10 +264,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     crowded = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = stored(join_statistics(met, crowded, ["bucket"], "inner"), "near-members")
 
-    # A table of bounded size tells which texts are needed again; the join below settles the rest.
-    cell = F.pmod(F.xxhash64("node"), F.lit(CANDIDATE_BUCKETS)).alias("cell")
-    needed = F.broadcast(members.select(cell).distinct())
-    again = plain.select("*", cell).join(needed, "cell", "left_semi").dropDuplicates(["node"])
+    # Only texts that met another one are needed again.  Their hashes are written first, so
+    # Spark knows their size: it sends them to the texts if they are few and shuffles if not.
+    code = F.xxhash64("node").alias("code")
+    needed = stored(members.select(code).distinct(), "near-needed")
+    again = plain.select("*", code).join(needed, "code", "left_semi").dropDuplicates(["node"])
     vectors = stored(_vectors(again, sampler), "near-vectors")
 
     weight = vectors.select("node", (F.length("shingles") + F.lit(64)).alias("bytes"))
