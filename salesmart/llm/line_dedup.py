@@ -7,13 +7,14 @@ lookups with "not shared" from a few bytes per key, and, unlike a Bloom
 filter, can forget: when documents are inserted or deleted, only the keys they
 hold are counted again, and those that cross the limit are added to or removed
 from the filters.  A filter may err towards "shared", so what it lets through
-is settled by the exact counts.
+is settled by the exact counts.  When the shared keys outgrow the filters, these
+are built again with more shards, so none ever fills up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ from salesmart.llm.tables import join_statistics, stored, whole_text
 
 SLOTS = 4
 KICKS = 200
+SHARD_KEYS = 1 << 18  # keys that one filter is made for
+TASK_LINES = 500_000  # lines that meet a filter in one task
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FILTER_SHAPE = "shard int, slots binary, overflow binary"
 KEY = ["key_1", "key_2"]
@@ -118,7 +121,8 @@ class LineIndex:
     """References, exact counts and filters of the lines of a set of documents.
 
     ``insert`` and ``delete`` return a new index and leave this one as it was,
-    so an update can be undone or repeated.
+    so an update can be undone or repeated.  ``room`` is the number of shared
+    keys that the present filters were made for.
     """
 
     references: DataFrame
@@ -126,9 +130,14 @@ class LineIndex:
     filters: DataFrame
     least_characters: int = 20
     least_documents: int = 3
-    shards: int = 16
+    shard_keys: int = SHARD_KEYS
+    room: int = 0
     filter_bytes: int = 64 << 20
 
+    @property
+    def shards(self) -> int:
+        return max(1, -(-self.room // self.shard_keys))
+
     @classmethod
     def build(cls, docs: DataFrame, **settings) -> LineIndex:
         """An index of the documents' lines; ``doc_id`` and ``text`` are read."""
@@ -164,9 +173,16 @@ class LineIndex:
         def shared(frame: DataFrame) -> DataFrame:
             return frame.filter(F.col("n_docs") >= self.least_documents).select(*KEY)
 
-        added = shared(counts).join(shared(self.counts), KEY, "left_anti").withColumn("added", F.lit(True))
-        removed = shared(self.counts).join(shared(counts), KEY, "left_anti").withColumn("added", F.lit(False))
-        changes = added.union(removed).withColumn("shard", F.pmod("key_1", F.lit(self.shards)).cast("int"))
+        index, filters, n_shared = replace(self, references=references, counts=counts), self.filters, shared(counts).count()
+        if n_shared > self.room:
+            index, filters = replace(index, room=n_shared + n_shared // 2), filters.limit(0)
+            changes = shared(counts).withColumn("added", F.lit(True))
+        else:
+            added = shared(counts).join(shared(self.counts), KEY, "left_anti").withColumn("added", F.lit(True))
+            removed = shared(self.counts).join(shared(counts), KEY, "left_anti").withColumn("added", F.lit(False))
+            changes = added.union(removed)
+        changes = changes.withColumn("shard", F.pmod("key_1", F.lit(index.shards)).cast("int"))
+        size = index.room // index.shards
 
         def change(filters: pd.DataFrame, keys: pd.DataFrame) -> pd.DataFrame:
             if not len(keys):
@@ -176,22 +192,25 @@ class LineIndex:
                 row = filters.iloc[0]
                 cuckoo = CuckooFilter(np.frombuffer(row["slots"], np.uint32).copy(), np.frombuffer(row["overflow"], np.uint32))
             else:
-                cuckoo = CuckooFilter.sized_for(len(new))
+                cuckoo = CuckooFilter.sized_for(size)
             old = keys[~keys["added"]]
             cuckoo.delete(old["key_1"].to_numpy(), old["key_2"].to_numpy())
             cuckoo.insert(new["key_1"].to_numpy(), new["key_2"].to_numpy())
             overflow = np.array(cuckoo.overflow, np.uint32)
             return pd.DataFrame({"shard": keys["shard"].iloc[:1], "slots": [cuckoo.slots.tobytes()], "overflow": [overflow.tobytes()]})
 
-        filters = self.filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(change, FILTER_SHAPE)
-        return LineIndex(
-            references, counts, stored(filters, "line-filters"), self.least_characters, self.least_documents, self.shards, self.filter_bytes
-        )
+        filters = filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(change, FILTER_SHAPE)
+        return replace(index, filters=stored(filters, "line-filters"))
 
     def _maybe_shared(self, lines: DataFrame) -> DataFrame:
-        """The lines that the filters let through; all of them if the filters are too large to send."""
+        """The lines that the filters let through.
+
+        Filters of up to ``filter_bytes`` are sent to every executor.  Larger ones
+        stay where they are, and the lines are shuffled to the filter of their
+        shard; a shard with very many lines is split over several tasks.
+        """
         if (self.filters.agg(F.sum(F.length("slots") + F.length("overflow"))).first()[0] or 0) > self.filter_bytes:
-            return lines
+            return self._shuffled_to_filters(stored(lines, "line-places"))
         sent = {r["shard"]: (bytes(r["slots"]), bytes(r["overflow"])) for r in self.filters.collect()}
         sent, shards = lines.sparkSession.sparkContext.broadcast(sent), self.shards
 
@@ -208,6 +227,21 @@ class LineIndex:
 
         return lines.filter(holds("key_1", "key_2"))
 
+    def _shuffled_to_filters(self, lines: DataFrame) -> DataFrame:
+        def let_through(lines: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
+            if not len(filters) or not len(lines):
+                return lines.iloc[:0][columns]
+            cuckoo = CuckooFilter(np.frombuffer(filters["slots"].iloc[0], np.uint32), np.frombuffer(filters["overflow"].iloc[0], np.uint32))
+            return lines.loc[cuckoo.holds(lines["key_1"].to_numpy(), lines["key_2"].to_numpy()), columns]
+
+        columns = lines.columns
+        placed = lines.withColumn("shard", F.pmod("key_1", F.lit(self.shards)).cast("int"))
+        pieces = placed.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / TASK_LINES).cast("int").alias("pieces"))
+        piece = F.pmod(F.xxhash64("_id", "place"), F.col("pieces")).cast("int")
+        placed = join_statistics(placed, pieces, ["shard"], "inner").withColumn("piece", piece).drop("pieces")
+        filters = self.filters.join(pieces, "shard").withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        return placed.groupBy("shard", "piece").cogroup(filters.groupBy("shard", "piece")).applyInPandas(let_through, lines.schema)
+
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Each row without the lines that it shares and is not the last to hold.
 
@@ -218,13 +252,13 @@ class LineIndex:
         Rows without an id are not counted as documents and lose shared
         lines; rows repeated under one id are treated alike.
         """
-        identity = [F.xxhash64("doc_id").alias("_id"), F.xxhash64(whole_text()).alias("_text")]
+        identity = [F.xxhash64(F.col("doc_id").cast("long")).alias("_id"), F.xxhash64(whole_text()).alias("_text")]
         keys = F.transform(_lines(whole_text()), lambda x: _line_key(x, self.least_characters))
         # The hashes are taken before the lines are spread out, so no line carries its whole text along.
-        lines = docs.select("doc_id", *identity, keys.alias("keys")).select("doc_id", "_id", "_text", F.posexplode("keys").alias("place", "key"))
-        lines = lines.filter("key is not null").select("doc_id", "_id", "_text", "place", "key.*")
-        shared = self.counts.filter(F.col("n_docs") >= self.least_documents).select(*KEY, "keep_id")
-        lost = join_statistics(self._maybe_shared(lines), shared, KEY, "inner").filter(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
+        lines = docs.select(*identity, keys.alias("keys")).select("_id", "_text", F.posexplode("keys").alias("place", "key"))
+        lines = lines.filter("key is not null").select("_id", "_text", "place", "key.*")
+        shared = self.counts.filter(F.col("n_docs") >= self.least_documents).select(*KEY, F.xxhash64("keep_id").alias("_keep"))
+        lost = join_statistics(self._maybe_shared(lines), shared, KEY, "inner").filter("_id <> _keep")
         lost = lost.groupBy("_id", "_text").agg(F.collect_set("place").alias("dropped"))
 
         others = [c for c in docs.columns if c != "text"]

@@ -6,8 +6,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from salesmart.llm import near_dedup
+from salesmart.llm import exact_dedup, line_dedup, near_dedup
 from salesmart.llm.exact_dedup import drop_copies, mark_copies
 from salesmart.llm.line_dedup import CuckooFilter, LineIndex
 from salesmart.llm.near_dedup import connected_classes, drop_near_duplicates, near_duplicates
@@ -50,6 +51,19 @@ def test_common_text_lengths_and_prefixes_do_not_merge_texts(spark):
     assert all(r["keep_id"] == r["row"]["doc_id"] // 3 * 3 + 2 and r["group_size"] == 3 for r in got)
 
 
+def test_only_texts_with_a_shared_length_and_beginning_are_hashed(spark, monkeypatch):
+    rows = [(i, "x" * (i % 50) + " ".join(words(i, 40))) for i in range(2000)] + [(5000 + i, " ".join(words(i, 40))) for i in range(0, 2000, 50)]
+    docs = frame(spark, rows)
+    last = {t: i for i, t in rows}
+    hashed = []
+    for most in (exact_dedup.MOST_BUCKETS, 64):
+        monkeypatch.setattr(exact_dedup, "MOST_BUCKETS", most)
+        got = mark_copies(docs, carry=["doc_id"]).collect()
+        assert {r["row"]["doc_id"]: r["keep_id"] for r in got} == {i: last[t] for i, t in rows}
+        hashed.append(sum(r["_hashed"] for r in got))
+    assert 80 <= hashed[0] <= 400 and hashed[1] > 1500
+
+
 def shingle_similarity(a: str, b: str) -> float:
     a, b = ({tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in (a.split(), b.split()))
     return len(a & b) / len(a | b)
@@ -115,6 +129,28 @@ def test_exact_copies_do_not_change_how_common_shingles_are(spark, monkeypatch):
     assert (seen[0][0] == seen[1][0]).all() and seen[0][1] == seen[1][1] == 5
 
 
+@pytest.mark.parametrize("rare_per_cell", [0, 500])
+def test_rare_shingles_outweigh_common_ones(rare_per_cell):
+    """Also where so many rare shingles share a cell that none is empty."""
+    rng = np.random.default_rng(1)
+    n_texts, counts = 100_000, rng.poisson(rare_per_cell, 1 << near_dedup.DF_BITS)
+    counts[:3] += [50_000, 2_000, 0]
+    half, some, rare = np.exp(near_dedup._Sampler(counts, n_texts).log_idf[:3])
+    assert rare > 1.5 * some and some > 1.5 * half
+
+
+def test_texts_alike_in_what_is_rare_are_linked_by_weight(spark):
+    """Two texts share a rare passage and differ in phrases that very many texts hold; plain similarity is 0.7."""
+    common = [" ".join(words(500 + k, 5)) for k in range(4)]
+    shared = words(1, 60)
+    pair = [(0, " ".join([common[0], common[1], *shared])), (1, " ".join([*shared, common[2], common[3]]))]
+    others = [(10 + i, " ".join([common[0], common[1], *words(1000 + i, 40), common[2], common[3]])) for i in range(400)]
+    a, b = (t for _, t in pair)
+    assert shingle_similarity(a, b) < 0.8
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates(frame(spark, pair + others)).collect()}
+    assert got == {0: 1, 1: 1, **{i: i for i, _ in others}}
+
+
 def test_one_document_of_each_near_copy_class_stays(spark, copied):
     docs = frame(spark, copied)
     kept = drop_near_duplicates(docs)
@@ -180,8 +216,33 @@ def test_lines_shared_by_three_documents_stay_in_the_last(spark):
     for r in index.deduplicate(docs).collect():
         text = dict(rows)[r["row"]["doc_id"]] or ""
         assert r["n_lines"] == text.count("\n") + 1
-    # Without room for the filters, the exact counts alone give the same result.
-    assert texts(LineIndex.build(docs, filter_bytes=0).deduplicate(docs)) == expected
+
+
+def test_lines_are_shuffled_to_filters_too_large_to_send(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TASK_LINES", 20)
+    rows = [(i, lines_of(i)) for i in range(60)] + [(60, None), (None, lines_of(3)), (7, lines_of(7))]
+    docs = frame(spark, rows)
+    index = LineIndex.build(docs, shard_keys=8, filter_bytes=0)
+    assert index.shards > 3
+    keys = index.counts.select("key_1", "key_2", "n_docs", F.lit(1).alias("_id"), F.col("key_2").alias("place"))
+    passed = index._maybe_shared(keys)
+    assert passed.filter("n_docs >= 3").count() == keys.filter("n_docs >= 3").count() > 20
+    assert passed.filter("n_docs < 3").count() <= 2 < keys.filter("n_docs < 3").count()
+
+    def result(index):
+        return sorted((r["row"]["doc_id"] or -1, r["n_dropped"], r["text"]) for r in index.deduplicate(docs).collect())
+
+    assert result(index) == result(LineIndex.build(docs))
+
+
+def test_filters_grow_with_the_shared_lines(spark):
+    few = frame(spark, [(i, "one line that three hold") for i in range(3)])
+    many = frame(spark, [(10 + i, "\n".join(f"shared line of many {k:05d}" for k in range(400))) for i in range(3)])
+    index = LineIndex.build(few, shard_keys=100)
+    grown = index.insert(many)
+    assert index.shards == 1 and grown.shards == 7
+    assert grown.filters.count() == 7 and grown.filters.filter("length(overflow) > 0").count() == 0
+    assert {r["n_dropped"] for r in grown.deduplicate(many).collect()} == {0, 400}
 
 
 def test_insertions_and_deletions_are_reversible(spark):
