@@ -35,7 +35,7 @@ from salesmart.llm.tables import join_statistics, stored, whole_text
 WORDS = 5
 BANDS, ROWS = 12, 4
 DF_BITS = 18  # document frequencies are counted in this many hashed cells
-LEVELS, STEP, ONE = 48, 0.1, 34  # weights are rounded to powers of e**STEP; level ONE is weight 1
+LEVELS, STEP, ONE = 20, 0.25, 14  # weights are rounded to powers of e**STEP; level ONE is weight 1
 TABLE_BITS = 16
 BLOCK_BYTES = 4 << 20
 
