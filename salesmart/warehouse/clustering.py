@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 c = F.col
@@ -25,17 +25,24 @@ def customer_step(customer: Column) -> Column:
     return F.coalesce(F.when(customer.isNotNull(), F.pmod(F.xxhash64(customer.cast("long")), F.lit(1 << STEP_BITS))), F.lit(0)).cast("int")
 
 
-def _interleaved(first: Column, second: Column) -> Column:
-    """The bits of two steps in turn, most significant first."""
-    bits = [
-        F.shiftleft(F.shiftright(step, bit).bitwiseAND(1), 2 * bit + offset) for offset, step in ((1, first), (0, second)) for bit in range(STEP_BITS)
-    ]
+def _spread(step: Column) -> Column:
+    """The bits of a step with a free bit before each, where those of another step fit in."""
+    bits = [F.shiftleft(F.shiftright(step, bit).bitwiseAND(1), 2 * bit) for bit in range(STEP_BITS)]
     joined = bits[0]
     for bit in bits[1:]:
         joined = joined.bitwiseOR(bit)
     return joined
 
 
+def date_steps(lines: DataFrame) -> DataFrame:
+    """``_date`` and ``_date_place``, the spread bits of its step, for every date; steps hold about as many lines each."""
+    days = lines.where(c(DATE).isNotNull()).groupBy(c(DATE).alias("_date")).agg(F.count(F.lit(1)).alias("n"))
+    # One row per date, so these windows stay small.
+    before = F.sum("n").over(Window.orderBy("_date")) - c("n")
+    step = F.floor(before * (1 << STEP_BITS) / F.sum("n").over(Window.partitionBy())).cast("int")
+    return days.select("_date", step.alias("step")).select("_date", _spread(c("step")).alias("_date_place"))
+
+
 def write_by_date_and_customer(lines: DataFrame, path: str, files: int | None = None) -> None:
     """Write lines with ``order_date`` and ``customer_id`` to a new table at ``path``, and its index.
 
@@ -43,11 +50,10 @@ def write_by_date_and_customer(lines: DataFrame, path: str, files: int | None =
     files; without it Spark chooses by size.  Rows of one date and customer,
     however many, may be spread over several files.
     """
-    day = F.unix_date(DATE)
-    bounds = lines.agg(F.percentile_approx(day, [i / (1 << STEP_BITS) for i in range(1, 1 << STEP_BITS)], 10_000)).first()[0]
-    steps = F.array(*[F.lit(b) for b in sorted(set(bounds or []))]).cast("array<int>")
-    date_step = F.coalesce(F.size(F.filter(steps, lambda bound: bound < day)), F.lit(0))
-    placed = lines.withColumn("_place", F.when(c(DATE).isNull(), -1).otherwise(_interleaved(date_step, customer_step(c(CUSTOMER)))))
+    dated = lines.join(F.broadcast(date_steps(lines)), c(DATE) == c("_date"), "left")
+    place = F.shiftleft("_date_place", 1).bitwiseOR(_spread(c("_customer_step")))
+    placed = dated.withColumn("_customer_step", customer_step(c(CUSTOMER))).withColumn("_place", F.coalesce(place, F.lit(-1)))
+    placed = placed.select(*lines.columns, "_place")
     order = ["_place", DATE, F.xxhash64(*lines.columns)]
     ranged = placed.repartitionByRange(files, *order) if files else placed.repartitionByRange(*order)
     ranged.sortWithinPartitions(DATE, CUSTOMER).drop("_place").write.parquet(f"{path}/lines")

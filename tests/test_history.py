@@ -11,7 +11,7 @@ from salesmart import schemas as S
 from salesmart.plans.history import buyers_between, customer_days, customer_history, rolling_buyers
 from salesmart.plans.silver import clean_sales
 from salesmart.sources.extracts import read_extract
-from salesmart.warehouse.clustering import read_by_date_and_customer, write_by_date_and_customer
+from salesmart.warehouse.clustering import date_steps, read_by_date_and_customer, write_by_date_and_customer
 
 D = dt.date
 
@@ -101,3 +101,10 @@ def test_clustering_a_table_without_rows_dates_or_customers(spark, scratch):
     assert [r["order_number"] for r in read_by_date_and_customer(spark, f"{scratch}/some", start=D(1900, 1, 1)).collect()] == ["C"]
     write_by_date_and_customer(rows.limit(0), f"{scratch}/none")
     assert read_by_date_and_customer(spark, f"{scratch}/none").count() == 0
+
+
+def test_date_steps_hold_about_as_many_lines_each(spark):
+    lines = spark.range(4096).selectExpr("date_add(date'2020-01-01', cast(id div 4 as int)) as order_date", "id as customer_id")
+    steps = date_steps(lines.union(lines.limit(9).selectExpr("cast(null as date)", "customer_id")))
+    held = Counter(r["_date_place"] for r in steps.collect())
+    assert steps.count() == 1024 and len(held) == 256 and set(held.values()) == {4}
