@@ -36,3 +36,8 @@ def test_every_level_counts_its_own_lines_orders_and_buyers(spark):
     }
     assert as_set(sales_cube(spark.createDataFrame(rows, LINES))) == want
     assert sales_cube(spark.createDataFrame([], LINES)).count() == 0
+
+
+def test_lines_are_not_repeated_for_every_level(spark):
+    plan = sales_cube(spark.createDataFrame([("A", 1, dt.date(2024, 1, 1), "x", "DE", 1, 5)], LINES))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
