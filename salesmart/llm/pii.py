@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.spans import let, matches, spans_of, without_overlap
-from salesmart.llm.tables import hashed_sample, whole_text
+from salesmart.llm.tables import whole_text
 
 KINDS = ("email", "ip", "card", "phone", "contact", "number")
 # A match can only begin where a run of its characters begins or the last match ended;
@@ -193,21 +193,17 @@ def _made_examples(found: DataFrame) -> DataFrame:
     return proposed.filter((F.col("p.start") < F.col("from") + F.col("size")) & (F.col("from") < F.col("p.end"))).select("aside", "label", "p.features")
 
 
-def train_proposals(docs: DataFrame, most_documents: int = 4000, precision: float = 0.98, trees: int = 8) -> ProposalModel:
-    """Fit the trees and calibrate the threshold.
+def proposal_examples(docs: DataFrame) -> DataFrame:
+    """Examples from the proposals in all texts: ``aside``, ``label``, ``features`` and ``weight``, how many are equal.
 
-    Learns from the proposals in about ``most_documents`` texts.  A proposal is an example of personal data when a
-    checked format confirms part of it, or when it is such data rewritten in
-    another form.  Dates, book numbers and numbers named as an order's or the
-    like are examples of other data.  What else looks like contact data but is
-    not confirmed may well be some, so it is no example of either kind.  A
-    quarter of the texts is set aside;
-    the threshold is the lowest at which ``precision`` of the proposals there
-    are confirmed.  If all examples agree, or no threshold is good enough,
-    no proposal will be redacted.
+    A proposal is an example of personal data when a checked format confirms
+    part of it, or when it is such data rewritten in another form.  Dates, book
+    numbers and numbers named as an order's or the like are examples of other
+    data.  What else looks like contact data but is not confirmed may well be
+    some, so it is no example of either kind.  A quarter of the texts is set
+    aside.
     """
-    texts = docs.select("doc_id", whole_text().alias("text")).filter(F.col("text").rlike(f"{CONTACT}|{NUMBER}"))
-    texts = hashed_sample(texts, most_documents, "doc_id")
+    texts = docs.select(whole_text().alias("text"))
     found = texts.select("text", (F.pmod(F.hash("text"), F.lit(4)) == 0).alias("aside"), base_spans(F.col("text")).alias("base"), proposals(F.col("text")).alias("all"))
     one = found.select("aside", "base", F.explode("all").alias("p"))
     confirmed = F.exists("base", lambda b: (F.col("p.start") < b["end"]) & (b["start"] < F.col("p.end")))
@@ -217,16 +213,26 @@ def train_proposals(docs: DataFrame, most_documents: int = 4000, precision: floa
     # An ordinary number may also pass a card's check by chance, which says nothing.
     unsure = F.when(confirmed, ordinary).otherwise((F.col("p.kind") == "contact") | (like_phone & ~other))
     examples = one.filter(~unsure).select("aside", confirmed.cast("double").alias("label"), "p.features")
-    examples = examples.union(_made_examples(found)).persist()
+    return examples.union(_made_examples(found)).groupBy("aside", "label", "features").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
+def train_proposals(docs: DataFrame, precision: float = 0.98, trees: int = 8) -> ProposalModel:
+    """Fit the trees and calibrate the threshold on the examples in all texts.
+
+    The threshold is the lowest at which ``precision`` of the proposals in the
+    texts set aside are confirmed.  If all examples agree, or no threshold is
+    good enough, no proposal will be redacted.
+    """
+    examples = proposal_examples(docs).persist()
     try:
         learnt = examples.filter("not aside")
         if learnt.select("label").distinct().count() < 2:
             return ProposalModel(None)
-        rows = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(learnt.select("label", "features.*"))
-        fitted = GBTClassifier(featuresCol="vector", maxIter=trees, maxDepth=3, seed=1).fit(rows)
+        rows = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(learnt.select("label", "weight", "features.*"))
+        fitted = GBTClassifier(featuresCol="vector", weightCol="weight", maxIter=trees, maxDepth=3, seed=1).fit(rows)
         model = ProposalModel(fitted)
         step = F.floor(model.score(F.col("features")) * 100)
-        counts = examples.filter("aside").groupBy(step.alias("step")).agg(F.sum("label"), F.count(F.lit(1))).orderBy(F.desc("step")).collect()
+        counts = examples.filter("aside").groupBy(step.alias("step")).agg(F.sum(F.col("label") * F.col("weight")), F.sum("weight")).orderBy(F.desc("step")).collect()
     finally:
         examples.unpersist()
     best, right, all_ = 2.0, 0.0, 0
