@@ -36,12 +36,17 @@ def _slips(one: Column, other: Column) -> Column:
     return F.when((distance == 2) & (F.length(one) == F.length(other)) & (letters[0] == letters[1]), 1).otherwise(distance)
 
 
-def _with_signatures(people: DataFrame, id_col: str, prefix: str) -> DataFrame:
-    """One row per way in which a record can agree with another."""
-    rows = people.select(c(id_col).alias(f"{prefix}_id"), _plain(c("key")).alias(f"{prefix}_key"), _plain(c("name")).alias(f"{prefix}_name"))
+def _people(rows: DataFrame, id_col: str, prefix: str) -> DataFrame:
+    return rows.select(c(id_col).alias(f"{prefix}_id"), _plain(c("key")).alias(f"{prefix}_key"), _plain(c("name")).alias(f"{prefix}_name"))
+
+
+def _signatures(people: DataFrame, prefix: str) -> DataFrame:
+    """One row per way in which a record can agree with another: a hash, and the record's id without its texts."""
     name = c(f"{prefix}_name")
     ends = F.array(F.concat(F.lit("^"), F.left(name, F.lit(NAME_END))), F.concat(F.right(name, F.lit(NAME_END)), F.lit("$")))
-    return rows.withColumn("_key", F.explode(_one_left_out(c(f"{prefix}_key")))).withColumn("_end", F.explode(ends))
+    rows = people.select(f"{prefix}_id", F.explode(_one_left_out(c(f"{prefix}_key"))).alias("_key"), ends.alias("_ends"))
+    rows = rows.select(f"{prefix}_id", "_key", F.explode("_ends").alias("_end")).dropna(subset=["_key", "_end"])
+    return rows.select(f"{prefix}_id", F.xxhash64("_key", "_end").alias("_signature"))
 
 
 def match_people(contacts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -53,7 +58,11 @@ def match_people(contacts: DataFrame, customers: DataFrame) -> DataFrame:
     fewest slips is taken; a contact that fits two equally well has none.
     Records without key or name match nothing.
     """
-    pairs = _with_signatures(contacts, "contact_id", "a").join(_with_signatures(customers, "customer_id", "b"), ["_key", "_end"])
+    ours, theirs = _people(contacts, "contact_id", "a"), _people(customers, "customer_id", "b")
+    # Only ids travel with the many signatures; the texts join the few pairs that share one.
+    # They are far more than the records that Spark judges a table's size by, so they are never broadcast.
+    pairs = _signatures(ours, "a").join(_signatures(theirs, "b").hint("merge"), "_signature").select("a_id", "b_id").distinct()
+    pairs = pairs.join(ours, "a_id").join(theirs.withColumnRenamed("b_id", "_id"), c("b_id").eqNullSafe(c("_id")))
     pairs = pairs.select("a_id", "b_id", _slips(c("a_key"), c("b_key")).alias("in_key"), _slips(c("a_name"), c("b_name")).alias("in_name"))
     # The least and the greatest id with the fewest slips are the same if only one customer has them.
     close = pairs.where("in_key <= 1 and in_name <= 1").withColumn("slips", c("in_key") + c("in_name"))

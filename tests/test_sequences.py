@@ -68,6 +68,14 @@ def test_contacts_find_their_customers_despite_one_slip_in_key_and_name(spark):
     assert as_set(found) == {(i, match) for i, (_, _, match) in contacts.items()}
 
 
+def test_contacts_are_compared_by_signatures_that_travel_without_texts(spark):
+    contacts = spark.createDataFrame([(1, "CST-000011", "Anna Berg")], "contact_id long, key string, name string")
+    matched = match_people(contacts, contacts.withColumnRenamed("contact_id", "customer_id"))
+    plan = matched._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffled = [line for line in plan if "Exchange hashpartitioning(_signature" in line]
+    assert len(shuffled) == 2 and any("SortMergeJoin [_signature" in line for line in plan)
+
+
 def totals(rows):
     found = defaultdict(lambda: [0, None, None])
     for _, item, _, day, _, _, revenue, quantity, _ in rows:
