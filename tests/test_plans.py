@@ -76,3 +76,9 @@ def test_sales_are_summed_before_the_large_join(spark, name, customer_key):
     aggregate = next(i for i, line in enumerate(below) if "Aggregate" in line and customer_key in line)
     scan = next(i for i, line in enumerate(below) if "Relation" in line and "sls_ord_num" in line)
     assert aggregate < scan
+
+
+@pytest.mark.parametrize("name", ["monthly_kpi"])
+def test_distinct_values_are_counted_apart_from_the_sums(spark, name):
+    # An Expand repeats every line for each distinct count and carries all sums along.
+    assert "Expand" not in plan_of(BUILDERS[name](SalesTables(spark, data_dir("sf0.001"))))
