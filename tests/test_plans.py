@@ -78,7 +78,7 @@ def test_sales_are_summed_before_the_large_join(spark, name, customer_key):
     assert aggregate < scan
 
 
-@pytest.mark.parametrize("name", ["monthly_kpi"])
+@pytest.mark.parametrize("name", ["monthly_kpi", "product_performance"])
 def test_distinct_values_are_counted_apart_from_the_sums(spark, name):
     # An Expand repeats every line for each distinct count and carries all sums along.
     assert "Expand" not in plan_of(BUILDERS[name](SalesTables(spark, data_dir("sf0.001"))))
