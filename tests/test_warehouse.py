@@ -4,12 +4,12 @@ import datetime as dt
 import os
 
 import pytest
-from helpers import as_set, customer, frames, product, sale
+from helpers import as_set, customer, frames, product, sale, sales_rows
 from pyspark.sql import functions as F
 
 from salesmart import schemas as S
 from salesmart.operators import validation
-from salesmart.operators.merge import upsert, upsert_extract
+from salesmart.operators.merge import by_order, upsert, upsert_extract
 from salesmart.plans import marts as M
 from salesmart.sources.extracts import SalesTables, SchemaMismatch, conform, read_extract_uri
 from salesmart.sources.loads import load_all, load_raw
@@ -260,3 +260,22 @@ def test_a_damaged_log_is_an_error_not_an_empty_log(spark, scratch):
         f.write("damaged")
     with pytest.raises(Exception, match="(?i)parquet|footer"):
         Warehouse(spark, scratch, register=False).log()
+
+
+def test_a_merge_leaves_the_lines_of_an_order_in_place(spark):
+    base = sales_rows(spark, [sale(f"O{i}", f"P{j}", i) for i in range(60) for j in range(4)])
+    update = sales_rows(spark, [sale(f"O{i}", "P0", i, qty=5) for i in range(0, 60, 2)])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    placed = by_order(base)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        kept = upsert(placed, update).where("sls_quantity = 1").withColumn("part", F.spark_partition_id())
+        parts = kept.groupBy("sls_ord_num").agg(F.count("part").alias("n"), F.count_distinct("part").alias("parts")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+        placed.unpersist()
+    assert sorted(r.n for r in parts) == [3] * 30 + [4] * 30
+    assert {r.parts for r in parts} == {1}
