@@ -328,18 +328,26 @@ def category_sales(products: DataFrame, sales: DataFrame, categories: DataFrame)
     is not unique because of the repetition.
     """
     lines = _product_lines(products)
-    line_sales = (
-        sales.join(lines, sales["sls_prd_key"] == lines["prd_key"], "inner")
+    per_product = sales.groupBy("sls_prd_key").agg(
+        F.sum("sls_quantity").alias("quantity"),
+        F.sum("sls_sales").alias("sales"),
+        F.sum("sls_price").alias("price"),
+        F.count("sls_price").alias("priced"),
+    )
+    sums = (
+        per_product.join(lines, c("sls_prd_key") == c("prd_key"), "inner")
         .groupBy("prd_line")
         .agg(
-            F.count_distinct("sls_ord_num").alias("orders"),
-            F.sum(c("sls_quantity") * c("m")).alias("qty_sum"),
-            F.sum(c("sls_sales") * c("m")).alias("sales_sum"),
-            F.sum(c("sls_price") * c("m")).alias("price_sum"),
-            F.sum(F.when(c("sls_price").isNotNull(), c("m"))).alias("price_n"),
+            F.sum(c("quantity") * c("m")).alias("qty_sum"),
+            F.sum(c("sales") * c("m")).alias("sales_sum"),
+            F.sum(c("price") * c("m")).alias("price_sum"),
+            F.sum(c("priced") * c("m")).alias("price_n"),
         )
-        .withColumnRenamed("prd_line", "sold_line")
     )
+    # Single lines are joined only to count orders, and carry nothing else.
+    sold = sales.select("sls_prd_key", "sls_ord_num").join(lines.drop("m"), c("sls_prd_key") == c("prd_key"), "inner")
+    orders_per_line = sold.groupBy("prd_line").agg(F.count_distinct("sls_ord_num").alias("orders"))
+    line_sales = _join_on_grain(sums, orders_per_line, ["prd_line"]).withColumnRenamed("prd_line", "sold_line")
     line_products = products.groupBy("prd_line").agg(F.count_distinct("prd_id").alias("products_count"))
     per_line = line_products.join(
         line_sales, line_products["prd_line"].eqNullSafe(line_sales["sold_line"]), "left"
