@@ -4,7 +4,7 @@ A text is cut before each blank or line end that follows a word.  Tokenizers
 whose tokens never hold a word and a blank after it always end a token there,
 so the tokens of the pieces, in a row, are those of the text.  Each distinct
 piece is encoded once, and what was derived from it is kept between batches up
-to a bounded size.
+to a bounded size; pieces that keep coming back are never forgotten.
 """
 
 from __future__ import annotations
@@ -15,11 +15,22 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 
 BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
+CUT = "\0"
+# Texts with these characters are cut by BOUNDARY itself; no white space lies beyond U+3000.
+UNUSUAL = [CUT, *(x for x in map(chr, range(0x3001)) if x.isspace() and x not in " \n")]
 KEPT_BYTES = 64 << 20  # size of kept pieces, with PIECE_BYTES more for each
 PIECE_BYTES = 64
 CALL_CHARS = 1 << 16
 
 
+def cut(text: str) -> list[str]:
+    """The pieces of a text, as ``BOUNDARY`` splits it; plain replacements are faster."""
+    if any(map(text.__contains__, UNUSUAL)):
+        return BOUNDARY.split(text)
+    marked = text.replace(" ", f"{CUT} ").replace("\n", f"{CUT}\n")
+    return marked.replace(f" {CUT}", " ").replace(f"\n{CUT}", "\n").removeprefix(CUT).split(CUT)
+
+
 def byte_alphabet() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for.
 
@@ -80,13 +91,22 @@ def encode_pieces(pieces: list[str], encode: Callable[[str], list[int]], lengths
             start = end
 
 
+def _kept_size(pieces: set[str]) -> int:
+    return sum(map(len, pieces)) + PIECE_BYTES * len(pieces)
+
+
 class PieceValues:
-    """What ``derive`` gives for the pieces of texts, computed once for each distinct piece."""
+    """What ``derive`` gives for the pieces of texts, computed once for each distinct piece.
+
+    Once the pieces fill half of ``kept_bytes`` they become the older ones, and
+    the older ones before them are forgotten, except those met again meanwhile.
+    """
 
     def __init__(self, derive: Callable[[list[str]], Iterable], kept_bytes: int = KEPT_BYTES):
         self.derive = derive
         self.kept_bytes = kept_bytes
         self.known: dict = {}
+        self.older: dict = {}
         self.size = 0
 
     def of(self, texts: Iterable[str]) -> Iterator[list]:
@@ -101,15 +121,17 @@ class PieceValues:
         yield from self._of_group(group)
 
     def _of_group(self, texts: list[str]) -> Iterator[list]:
-        split = [BOUNDARY.split(text) if text else [] for text in texts]
+        split = [cut(text) if text else [] for text in texts]
         needed = set().union(*split)
-        new = needed.difference(self.known)
-        self.size += sum(map(len, new)) + PIECE_BYTES * len(new)
-        if self.size > self.kept_bytes:
-            self.known, new = {}, needed
-            self.size = sum(map(len, new)) + PIECE_BYTES * len(new)
+        missing = needed.difference(self.known)
+        if missing and self.size + _kept_size(missing) > self.kept_bytes // 2:
+            self.known, self.older, self.size, missing = {}, self.known, 0, needed
+        self.size += _kept_size(missing)
+        known = self.known
+        again = self.older.keys() & missing
+        known.update((piece, self.older[piece]) for piece in again)
         # Pieces that can be encoded together come first.
-        ordered = sorted(new, key=lambda piece: piece[0] not in " \n" or piece[-1].isspace())
-        self.known.update(zip(ordered, self.derive(ordered), strict=True))
+        ordered = sorted(missing - again, key=lambda piece: piece[0] not in " \n" or piece[-1].isspace())
+        known.update(zip(ordered, self.derive(ordered), strict=True))
         for pieces in split:
-            yield [self.known[piece] for piece in pieces]
+            yield [*map(known.__getitem__, pieces)]

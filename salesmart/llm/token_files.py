@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from salesmart.llm.tables import whole_text
 
 ROW_GROUP = 1000  # documents per entry of the row index
 BATCH_BYTES = 8 << 20
+KEPT_BYTES = 96 << 20  # of pieces with their ids, in each Python worker
 CONTENT = "n_tokens long, ids_crc32 long, token_ids array<int>"
 
 
@@ -51,6 +53,23 @@ def _batches(ids: pa.Array, encoded: Iterator[bytes]) -> Iterator[pa.RecordBatch
         yield batch()
 
 
+@lru_cache(maxsize=1)
+def _piece_ids(tokenizer_path: str, changed_ns: int) -> PieceValues:
+    """The ids of pieces by a tokenizer file, kept for all tasks of a Python worker until the file changes."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    lengths = np.array([len(t) for t in byte_level_tokens(tokenizer)])
+
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    return PieceValues(lambda new: encode_pieces(new, ids, lengths), KEPT_BYTES)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode whole texts with a byte-level tokenizer file and write their ids, ``end_id`` last, to ``path``.
 
@@ -63,18 +82,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     last = np.array([end_id], "<i4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        lengths = np.array([len(t) for t in byte_level_tokens(tokenizer)])
-
-        def ids(text: str) -> list[int]:
-            return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-        pieces = PieceValues(lambda new: encode_pieces(new, ids, lengths))
+        pieces = _piece_ids(tokenizer_path, os.stat(tokenizer_path).st_mtime_ns)
         for batch in batches:
             texts = (text.as_py() for text in batch.column(1))
             yield from _batches(batch.column(0), (b"".join([*found, last]) for found in pieces.of(texts)))

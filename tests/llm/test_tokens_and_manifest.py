@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.alignment import align, align_tokenizers, gallop, rate_links
 from salesmart.llm.manifest import ARITY, OpenSubtrees, build_manifest, fold, folded_root, leaf_digest
 from salesmart.llm.ordering import running_totals
-from salesmart.llm.pieces import PieceValues
+from salesmart.llm.pieces import BOUNDARY, PieceValues, cut
 from salesmart.llm.token_files import ROW_GROUP, read_token_files, token_ranges, write_token_files
 from salesmart.warehouse.store import fresh_folder
 
@@ -66,6 +66,22 @@ def test_pieces_are_derived_once_and_forgotten_when_they_fill_the_memory():
     assert ["".join(v) for v in cache.of(texts)] == texts and cache.size <= 4 * 7000
 
 
+def test_frequent_pieces_are_kept_when_others_fill_the_memory():
+    derived = []
+    cache = PieceValues(lambda new: [derived.append(p) or p for p in new], kept_bytes=20_000)
+    for i in range(40):
+        text = "often " + " ".join(f"w{i}-{j}" for j in range(50))
+        assert ["".join(v) for v in cache.of([text])] == [text]
+        assert len(cache.known) + len(cache.older) < 400
+    assert derived.count("often") == 1
+
+
+def test_texts_are_cut_before_blanks_and_line_ends_after_words():
+    rng = random.Random(2)
+    texts = [*filter(None, TEXTS), *("".join(rng.choices(" \n\tab\0", [5, 3, i % 2, 4, 4, i % 3 / 9], k=30)) for i in range(500))]
+    assert [*map(cut, texts)] == [*map(BOUNDARY.split, texts)]
+
+
 @needs_tokenizers
 def test_token_files_hold_the_tokens_of_the_library(spark):
     from tokenizers import Tokenizer
